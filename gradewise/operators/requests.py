@@ -149,9 +149,19 @@ def term_lists(
         "credits",
         F.coalesce(clip_score(F.col("prediction")), F.lit(0.0)).alias("prediction"),
     )
+    return rank_candidates(scored)
+
+
+def rank_candidates(scored: DataFrame) -> DataFrame:
+    """Position within (request_id, term): prediction desc, then course_id, then credits.
+
+    A window per request and term holds at most one curriculum scope, so the
+    group size is bounded by the catalogue, not by the data.
+    """
     w = Window.partitionBy("request_id", "term").orderBy(
         F.desc("prediction"), F.asc("course_id"), F.asc_nulls_last("credits")
     )
+    extra = [c for c in scored.columns if c not in ("request_id", "term", "course_id", "credits", "prediction")]
     return scored.select(
         "request_id",
         "term",
@@ -159,6 +169,7 @@ def term_lists(
         "course_id",
         "credits",
         "prediction",
+        *extra,
     )
 
 
