@@ -1,0 +1 @@
+"""Structured Streaming jobs: best-attempt ingest, statistics, counts, requests."""
