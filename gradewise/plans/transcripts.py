@@ -8,9 +8,11 @@ written table.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
-from gradewise.operators import catalog, cleaning
+from gradewise.operators import catalog, cleaning, merging
 from gradewise.sources.sinks import output_path, write_table
 from gradewise.sources.tables import read_raw_transcripts, read_table
 
@@ -138,3 +140,15 @@ def run_block_progress(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def run_curriculum_validation_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return catalog.curriculum_validation_report(read_table(spark, base_dir, "curriculum"))
+
+
+def run_merge_transcript_exports(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Upsert all exports into the keyed best-grade table of this input location.
+
+    The table keeps one row per (student, course); running the job again, or
+    after more exports arrive, merges into the existing table.
+    """
+    digest = hashlib.sha1(base_dir.rstrip("/").encode()).hexdigest()[:12]
+    table = output_path(spark, f"merged_grades/{digest}")
+    merged = merging.merge_exports(spark, table, read_raw_transcripts(spark, base_dir))
+    return merging.merged_view(merged)
