@@ -143,7 +143,7 @@ def run_evaluate_models(spark: SparkSession, base_dir: str) -> DataFrame:
     test = split.filter(F.col("part") == "test").select(*SPLIT_COLUMNS)
     fm = factors.fit_factor_model(train)
     sf, cf = fm.student_factors().cache(), fm.course_factors().cache()
-    train_f = heads.head_features(train, sf, cf)
+    train_f = heads.head_features(train, sf, cf).cache()
     test_f = heads.head_features(test, sf, cf).cache()
     models = {
         "course_mean": evaluation.course_mean_predictions(split),
