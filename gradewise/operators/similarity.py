@@ -191,14 +191,23 @@ def _partial_gram(pdf: pd.DataFrame) -> pd.DataFrame:
     )
 
 
-def _chunk_count(ratings: DataFrame, per_chunk: int) -> int:
-    biggest = (
-        ratings.groupBy("faculty")
-        .agg(F.countDistinct("student_id").alias("n"))
-        .agg(F.max("n"))
-        .first()[0]
+def faculty_blocks(ratings: DataFrame, per_block: int) -> DataFrame:
+    """(faculty, _nb): blocks of at most ~per_block students for each faculty.
+
+    A small aggregate (one row per faculty) joined back lazily, so block
+    sizes follow the data without a separate job on the driver.
+    """
+    return ratings.groupBy("faculty").agg(
+        F.greatest(F.lit(1), F.ceil(F.countDistinct("student_id") / F.lit(per_block))).cast("int").alias("_nb")
+    )
+
+
+def with_home_block(ratings: DataFrame, per_block: int) -> DataFrame:
+    """Ratings with ``_nb`` (blocks of the faculty) and ``_b`` (the student's block)."""
+    blocks = F.broadcast(faculty_blocks(ratings, per_block))
+    return ratings.join(blocks, "faculty").withColumn(
+        "_b", F.pmod(F.xxhash64("student_id"), F.col("_nb")).cast("int")
     )
-    return _blocks_for(int(biggest or 0), per_chunk)
 
 
 def course_gram(ratings: DataFrame, per_chunk: int = GRAM_CHUNK_STUDENTS) -> DataFrame:
@@ -208,15 +217,10 @@ def course_gram(ratings: DataFrame, per_chunk: int = GRAM_CHUNK_STUDENTS) -> Dat
     matrix (courses x courses, bounded by the catalogue), and the partials are
     summed with a map-side-combined aggregation.
     """
-    k = _chunk_count(ratings, per_chunk)
-    chunked = ratings.select(
-        "faculty",
-        "student_id",
-        "course_id",
-        "score",
-        F.pmod(F.xxhash64("student_id"), F.lit(k)).alias("_chunk"),
-    )
-    partial = chunked.groupBy("faculty", "_chunk").applyInPandas(_partial_gram, GRAM_SCHEMA)
+    chunked = with_home_block(
+        ratings.select("faculty", "student_id", "course_id", "score"), per_chunk
+    ).drop("_nb")
+    partial = chunked.groupBy("faculty", "_b").applyInPandas(_partial_gram, GRAM_SCHEMA)
     return partial.groupBy("faculty", "course_1", "course_2").agg(
         F.sum("dot").alias("dot"), F.sum("common").alias("common")
     )
@@ -330,11 +334,7 @@ def _student_topk_block(k: int):
     return run
 
 
-def _student_blocks(ratings: DataFrame, per_block: int) -> int:
-    return _chunk_count(ratings, per_block)
-
-
-def _block_pairs(rows: DataFrame, nblocks: int, home_col: str = "_b"):
+def _block_pairs(rows: DataFrame, home_col: str = "_b", blocks_col: str = "_nb"):
     """Replicate rows to every block pair (bi, bj) of their faculty.
 
     The left copy keeps its column names; the right copy gets an ``r_``
@@ -342,13 +342,12 @@ def _block_pairs(rows: DataFrame, nblocks: int, home_col: str = "_b"):
     co-group of one lineage with itself otherwise loses right-side columns
     to column pruning).
     """
-    left = rows.withColumn("bi", F.col(home_col)).withColumn(
-        "bj", F.explode(F.sequence(F.lit(0), F.lit(nblocks - 1)))
-    )
+    every = F.explode(F.sequence(F.lit(0), F.col(blocks_col) - 1))
+    left = rows.withColumn("bi", F.col(home_col)).withColumn("bj", every)
     right = rows.select(
         *[F.col(c).alias("r_" + c) for c in rows.columns],
         F.col(home_col).alias("bj"),
-        F.explode(F.sequence(F.lit(0), F.lit(nblocks - 1))).alias("bi"),
+        every.alias("bi"),
     )
     return left, right
 
@@ -372,12 +371,8 @@ def student_neighbours_topk(
     Exact over all student pairs: each block pair yields its local top-k per
     student (ties kept), and a window keeps the global top-k of those.
     """
-    nblocks = _student_blocks(ratings, per_block)
-    rows = ratings.select(
-        "faculty", "student_id", "course_id", "score",
-        F.pmod(F.xxhash64("student_id"), F.lit(nblocks)).cast("int").alias("_b"),
-    )
-    left, right = _block_pairs(rows, nblocks)
+    rows = with_home_block(ratings.select("faculty", "student_id", "course_id", "score"), per_block)
+    left, right = _block_pairs(rows)
     local = cogroup_blocks(
         left, right, ["faculty", "bi", "bj"], _student_topk_block(k), STUDENT_TOPK_SCHEMA
     )

@@ -18,7 +18,7 @@ from gradewise.operators import (
     requests,
     similarity,
 )
-from gradewise.plans.transcripts import clean_rows, ratings_rows
+from gradewise.plans.transcripts import clean_rows, materialized_ratings, ratings_rows
 from gradewise.sources.sinks import output_path, write_table
 from gradewise.sources.tables import read_grade_requests, read_raw_transcripts, read_table
 
@@ -120,7 +120,7 @@ def run_extend_index(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def split_rows(spark: SparkSession, base_dir: str) -> DataFrame:
-    return evaluation.hash_split(ratings_rows(spark, base_dir))
+    return evaluation.hash_split(materialized_ratings(spark, base_dir))
 
 
 def run_hash_split(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -166,15 +166,15 @@ def run_model_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def run_course_similarity(spark: SparkSession, base_dir: str) -> DataFrame:
-    return similarity.course_similarity(ratings_rows(spark, base_dir))
+    return similarity.course_similarity(materialized_ratings(spark, base_dir))
 
 
 def run_course_neighbours_topk(spark: SparkSession, base_dir: str) -> DataFrame:
-    return similarity.course_neighbours_topk(similarity.course_similarity(ratings_rows(spark, base_dir)))
+    return similarity.course_neighbours_topk(similarity.course_similarity(materialized_ratings(spark, base_dir)))
 
 
 def run_student_neighbours_topk(spark: SparkSession, base_dir: str) -> DataFrame:
-    return similarity.student_neighbours_topk(ratings_rows(spark, base_dir))
+    return similarity.student_neighbours_topk(materialized_ratings(spark, base_dir))
 
 
 def run_candidate_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -182,11 +182,11 @@ def run_candidate_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def run_item_knn_recommend(spark: SparkSession, base_dir: str) -> DataFrame:
-    return neighbours.item_knn_recommend(ratings_rows(spark, base_dir))
+    return neighbours.item_knn_recommend(materialized_ratings(spark, base_dir))
 
 
 def run_course_pair_support(spark: SparkSession, base_dir: str) -> DataFrame:
-    return similarity.course_pair_support(ratings_rows(spark, base_dir))
+    return similarity.course_pair_support(materialized_ratings(spark, base_dir))
 
 
 # --- factor vectors --------------------------------------------------------

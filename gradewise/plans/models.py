@@ -24,7 +24,7 @@ from gradewise.operators import (
 )
 from gradewise.operators.joins import broadcast_if_small
 from gradewise.plans.analysis import split_rows
-from gradewise.plans.transcripts import clean_rows, ratings_rows
+from gradewise.plans.transcripts import clean_rows, materialized_ratings
 from gradewise.sources.sinks import output_path, write_table
 from gradewise.sources.tables import read_grade_requests, read_table
 
@@ -58,7 +58,7 @@ def run_als_predict(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def run_als_recommend_topn(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per registered student, the 10 best-scored in-scope courses not yet taken."""
-    ratings = ratings_rows(spark, base_dir)
+    ratings = materialized_ratings(spark, base_dir)
     fm = factors.fit_factor_model(ratings)
     students = read_table(spark, base_dir, "students")
     open_courses = catalog.not_taken_courses(
@@ -77,7 +77,7 @@ def _request_grades(reqs: DataFrame) -> DataFrame:
 
 def run_als_fold_in(spark: SparkSession, base_dir: str) -> DataFrame:
     """Factors for every grade request's student against the faculty's fixed course factors."""
-    fm = factors.fit_factor_model(ratings_rows(spark, base_dir))
+    fm = factors.fit_factor_model(materialized_ratings(spark, base_dir))
     grades = _request_grades(read_grade_requests(spark, base_dir))
     return factors.fold_in(grades, fm.course_factors())
 
@@ -87,7 +87,7 @@ def run_fit_models_per_faculty(spark: SparkSession, base_dir: str) -> DataFrame:
 
     Returns one summary row per faculty (students, courses, ratings indexed).
     """
-    ratings = ratings_rows(spark, base_dir).cache()
+    ratings = materialized_ratings(spark, base_dir).cache()
     s_index = write_table(indexing.student_index(ratings), output_path(spark, "model/student_index"))
     c_index = write_table(indexing.course_index(ratings), output_path(spark, "model/course_index"))
     fm = factors.fit_factor_model(ratings)

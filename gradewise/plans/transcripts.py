@@ -13,7 +13,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 
 from gradewise.operators import catalog, cleaning, merging
-from gradewise.sources.sinks import output_path, write_table
+from gradewise.sources.sinks import output_path, reliable_checkpoint, write_table
 from gradewise.sources.tables import read_raw_transcripts, read_table
 
 
@@ -36,6 +36,15 @@ def ratings_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     return cleaning.ratings(clean_rows(spark, base_dir))
 
 
+def materialized_ratings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ratings checkpointed once, for jobs that read them in several branches.
+
+    Without it each branch of such a plan rescans and re-ranks the raw exports
+    (column pruning makes the branches differ, so Spark cannot reuse them).
+    """
+    return reliable_checkpoint(ratings_rows(spark, base_dir))
+
+
 def run_ratings(spark: SparkSession, base_dir: str) -> DataFrame:
     """Build the rating fact and write it partitioned by faculty."""
     return write_table(
