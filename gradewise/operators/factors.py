@@ -82,9 +82,16 @@ def fit_factor_model(
     max_iter: int = ALS_MAX_ITER,
     reg: float = ALS_REG,
     seed: int = ALS_SEED,
+    blocks: int | None = None,
 ) -> FactorModel:
-    """Fit explicit ALS on (faculty, student_id, course_id, score) for all faculties at once."""
-    checkpoint_dir(ratings.sparkSession)
+    """Fit explicit ALS on (faculty, student_id, course_id, score) for all faculties at once.
+
+    ``blocks`` (user and item blocks) defaults to the cluster's default
+    parallelism (total executor cores), so every core owns one block.
+    """
+    spark = ratings.sparkSession
+    checkpoint_dir(spark)
+    nblocks = blocks or max(1, spark.sparkContext.defaultParallelism)
     students = global_ids(student_index(ratings), "student_id", "uid")
     courses = global_ids(course_index(ratings), "course_id", "iid")
     data = ratings.join(students, ["faculty", "student_id"]).join(
@@ -102,6 +109,8 @@ def fit_factor_model(
         coldStartStrategy="drop",
         seed=seed,
         checkpointInterval=5,
+        numUserBlocks=nblocks,
+        numItemBlocks=nblocks,
     )
     model = als.fit(data.select("uid", "iid", "score"))
     return FactorModel(model, students, courses)
