@@ -187,6 +187,38 @@ def gpa_rank_in_cohort(gpa: DataFrame, students: DataFrame) -> DataFrame:
     )
 
 
+def student_standing(clean: DataFrame, students: DataFrame, default_total: int = 128) -> DataFrame:
+    """Per registered student: progress toward graduation from best grades.
+
+    passed_credits sums the credits (largest non-null value per course) of
+    courses whose best score is above 4; failed_courses counts courses whose
+    best score is 4 or less; remaining = credit_total (128 when unknown)
+    minus passed_credits, never below 0. Students without grades get zeros.
+    """
+    per_course = (
+        clean.filter(F.col("student_id").isNotNull())
+        .groupBy("student_id", "course_id")
+        .agg(F.max("score").alias("best"), F.max("credits").alias("credits"))
+    )
+    per_student = per_course.groupBy("student_id").agg(
+        F.coalesce(F.sum(F.when(F.col("best") > 4.0, F.col("credits"))), F.lit(0)).cast("bigint").alias("passed_credits"),
+        F.count_if(F.col("best") <= 4.0).alias("failed_courses"),
+    )
+    total = F.coalesce(F.col("credit_total"), F.lit(default_total)).cast("int")
+    passed = F.coalesce(F.col("passed_credits"), F.lit(0)).cast("bigint")
+    return students.select("student_id", "faculty", "cohort", "credit_total").join(
+        per_student, "student_id", "left"
+    ).select(
+        "student_id",
+        "faculty",
+        "cohort",
+        total.alias("credit_total"),
+        passed.alias("passed_credits"),
+        F.coalesce(F.col("failed_courses"), F.lit(0)).cast("bigint").alias("failed_courses"),
+        F.greatest(F.lit(0).cast("bigint"), total.cast("bigint") - passed).alias("remaining_credits"),
+    )
+
+
 def score_histogram(clean: DataFrame) -> DataFrame:
     """Per faculty and course, clean scores counted in one-point bins (10 in bin 9)."""
     s = F.col("score")
@@ -345,3 +377,22 @@ GPA_RANK_IN_COHORT_SQL = _clean_sql(f", {STUDENT_GPA_CTE} {GPA_RANK_TAIL}")
 SCORE_HISTOGRAM_SQL = _clean_sql(HISTOGRAM_TAIL)
 STUDENTS_WITHOUT_GRADES_SQL = _clean_sql(STUDENTS_WITHOUT_GRADES_TAIL)
 RETAKE_OUTCOMES_SQL = _retake_sql()
+
+STUDENT_STANDING_SQL = _clean_sql(
+    """,
+pc AS (
+  SELECT student_id, course_id, max(score) AS best, max(credits) AS credits
+  FROM clean WHERE student_id IS NOT NULL GROUP BY ALL
+),
+ps AS (
+  SELECT student_id, CAST(coalesce(sum(credits) FILTER (WHERE best > 4), 0) AS BIGINT) AS passed_credits,
+         count(*) FILTER (WHERE best <= 4) AS failed_courses
+  FROM pc GROUP BY student_id
+)
+SELECT s.student_id, s.faculty, s.cohort, CAST(coalesce(s.credit_total, 128) AS INTEGER) AS credit_total,
+       CAST(coalesce(ps.passed_credits, 0) AS BIGINT) AS passed_credits,
+       CAST(coalesce(ps.failed_courses, 0) AS BIGINT) AS failed_courses,
+       CAST(greatest(0, coalesce(s.credit_total, 128) - coalesce(ps.passed_credits, 0)) AS BIGINT)
+         AS remaining_credits
+FROM students s LEFT JOIN ps ON ps.student_id = s.student_id"""
+)

@@ -258,3 +258,8 @@ def run_late_arrivals(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def run_students_without_grades(spark: SparkSession, base_dir: str) -> DataFrame:
     return analytics.students_without_grades(_students(spark, base_dir), clean_rows(spark, base_dir))
+
+
+def run_student_standing(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Credits passed, courses failed and credits remaining for every registered student."""
+    return analytics.student_standing(clean_rows(spark, base_dir), _students(spark, base_dir))
