@@ -41,8 +41,11 @@ def materialized_ratings(spark: SparkSession, base_dir: str) -> DataFrame:
 
     Without it each branch of such a plan rescans and re-ranks the raw exports
     (column pruning makes the branches differ, so Spark cannot reuse them).
+    Rows are spread by student over twice the cluster's cores first, so
+    CPU-heavy steps downstream never inherit a single coalesced partition.
     """
-    return reliable_checkpoint(ratings_rows(spark, base_dir))
+    parts = 2 * spark.sparkContext.defaultParallelism
+    return reliable_checkpoint(ratings_rows(spark, base_dir).repartition(parts, "student_id"))
 
 
 def run_ratings(spark: SparkSession, base_dir: str) -> DataFrame:
