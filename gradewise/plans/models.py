@@ -152,11 +152,14 @@ def run_evaluate_models(spark: SparkSession, base_dir: str) -> DataFrame:
     }
     for head in heads.HEADS:
         models[head] = heads.train_head(train_f, head, factors.ALS_RANK).predict(test_f)
+    # Each model's predictions feed two reports (per faculty and overall); compute them once.
+    models = {name: preds.cache() for name, preds in models.items()}
     per_faculty = evaluation.model_report(split, models)
     overall = evaluation.model_report(split.withColumn("faculty", F.lit("ALL")), models_all(models))
     report = per_faculty.unionByName(overall)
     written = write_table(report, output_path(spark, "evaluation_report"))
-    split.unpersist()
+    for frame in (split, train_f, test_f, sf, cf, *models.values()):
+        frame.unpersist()
     return written
 
 
