@@ -269,7 +269,7 @@ def students_without_grades(students: DataFrame, clean: DataFrame) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) tails over the cleaning CTE (``clean``, ``ratings``).
+# Equivalent DuckDB SQL over views named as the tables; the tests compare it with the jobs.
 
 POPULARITY_TAIL = """
 SELECT faculty, course_id, students, CAST(rnk AS INTEGER) AS rank FROM (

@@ -334,7 +334,7 @@ def _unpivot(totals: DataFrame, checks: tuple[str, ...]) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB).
+# Equivalent DuckDB SQL over views named as the tables; the tests compare it with the jobs.
 
 COURSE_STATS_CTE = """
 stats AS (

@@ -185,7 +185,7 @@ def duplicate_export_rows(raw: DataFrame) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) for the queries above, over views named as the tables.
+# Equivalent DuckDB SQL over views named as the tables; the tests compare it with the jobs.
 
 INGEST_SCORE_SQL = (
     "CASE WHEN trim(grade) IN ('CT','VT','KD','RT') THEN 0.0 "

@@ -102,7 +102,7 @@ def model_report(split: DataFrame, models: dict[str, DataFrame]) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) fragments; ``ratings`` comes from the cleaning CTE.
+# Equivalent DuckDB SQL over views named as the tables; the tests compare it with the jobs.
 
 SPLIT_CTE = """
 split AS (

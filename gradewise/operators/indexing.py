@@ -95,7 +95,7 @@ def curriculum_labels_per_faculty(curriculum: DataFrame, faculties: DataFrame) -
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB).
+# Equivalent DuckDB SQL over views named as the tables; the tests compare it with the jobs.
 
 COURSE_INDEX_SQL_TAIL = """
 SELECT faculty, course_id, count(*) AS frequency,

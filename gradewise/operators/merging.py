@@ -113,7 +113,7 @@ def merged_view(table: DataFrame) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB).
+# Equivalent DuckDB SQL over views named as the tables; the tests compare it with the jobs.
 
 
 def _merge_sql() -> str:

@@ -180,7 +180,7 @@ def first_list(lists: DataFrame) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB).
+# Equivalent DuckDB SQL over views named as the tables; the tests compare it with the jobs.
 
 REQUEST_SCORE_SQL = (
     "CASE WHEN trim(g.grade) IN ('CT','VT','KD','RT','CD') THEN 0.0 WHEN trim(g.grade) = 'D' THEN 10.0 "

@@ -381,7 +381,7 @@ def student_neighbours_topk(
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) tails over the cleaning CTE.
+# Equivalent DuckDB SQL over views named as the tables; the tests compare it with the jobs.
 
 COSINE_PAIRS_SQL = """
 WITH v AS (

@@ -9,8 +9,6 @@ is a folder under the output root used.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_DIR_KEY = "spark.gradewise.output.dir"
@@ -63,7 +61,3 @@ def write_table(
     writer.parquet(path)
     return df.sparkSession.read.parquet(path)
 
-
-def fresh_path(spark: SparkSession, name: str) -> str:
-    """A new, unused folder under the output root (one per call)."""
-    return f"{output_path(spark, name)}/run-{uuid.uuid4().hex}"

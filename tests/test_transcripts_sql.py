@@ -1,6 +1,6 @@
 """Batch queries over raw exports and curriculum, compared with DuckDB SQL.
 
-Each case runs the Spark job on a whole table set and the reference SQL kept
+Each case runs the Spark job on a whole table set and the equivalent DuckDB SQL kept
 beside the operator, then compares all rows (floats to 1e-6).
 """
 
