@@ -9,7 +9,7 @@ new labels numbered after the existing ones.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gradewise.operators.catalog import GENERAL
@@ -17,20 +17,28 @@ from gradewise.operators.joins import broadcast_if_small
 from gradewise.operators.ordering import number_rows
 
 
-def label_index(ratings: DataFrame, label: str, group: str = "faculty") -> DataFrame:
-    """(group, label, frequency, idx): idx by frequency desc, then label text asc."""
+def label_index(
+    ratings: DataFrame, label: str, group: str = "faculty", bounded_groups: bool = False
+) -> DataFrame:
+    """(group, label, frequency, idx): idx by frequency desc, then label text asc.
+
+    ``bounded_groups`` says a group's labels are few (a faculty's courses come
+    from the catalogue); they are then numbered by a plain window. Otherwise
+    (a faculty's students grow with the data) the distributed ``number_rows``
+    is used so no group is sorted inside one task.
+    """
     freq = ratings.groupBy(group, label).agg(F.count(F.lit(1)).alias("frequency"))
-    numbered = number_rows(
-        freq,
-        [group],
-        [F.desc("frequency"), F.asc(F.col(label).cast("string"))],
-        "idx",
-    )
+    order = [F.desc("frequency"), F.asc(F.col(label).cast("string"))]
+    if bounded_groups:
+        w = Window.partitionBy(group).orderBy(*order)
+        numbered = freq.withColumn("idx", F.row_number().over(w) - 1)
+    else:
+        numbered = number_rows(freq, [group], order, "idx")
     return numbered.select(group, label, "frequency", F.col("idx").cast("int").alias("idx"))
 
 
 def course_index(ratings: DataFrame) -> DataFrame:
-    return label_index(ratings, "course_id")
+    return label_index(ratings, "course_id", bounded_groups=True)
 
 
 def student_index(ratings: DataFrame) -> DataFrame:
