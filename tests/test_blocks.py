@@ -42,3 +42,16 @@ def test_user_knn_in_many_blocks(spark):
     split = evaluation.hash_split(ratings_rows(spark, base))
     got = neighbours.user_knn_predict(split, per_block=9)
     assert_same_rows(got, duck(base), neighbours.USER_KNN_PREDICT_SQL)
+
+
+def test_item_knn_in_many_blocks(spark):
+    base = table_dir("sf0.001")
+    split = evaluation.hash_split(ratings_rows(spark, base))
+    got = neighbours.item_knn_predict(split, per_block=9)
+    assert_same_rows(got, duck(base), neighbours.ITEM_KNN_PREDICT_SQL)
+
+
+def test_item_knn_recommend_in_many_blocks(spark):
+    base = table_dir("sf0.001")
+    got = neighbours.item_knn_recommend(ratings_rows(spark, base), per_block=9)
+    assert_same_rows(got, duck(base), neighbours.ITEM_KNN_RECOMMEND_SQL)
