@@ -42,6 +42,7 @@ PERCENT = 80
 BINS = 300
 BINS_PER_BAND = 6
 NEAR = 0.3  # members at least this similar to a centre form its neighbourhood
+ROUNDS = 2
 BLOCK = 1_024  # documents compared with as many others in one task
 COLUMNS = 4_096  # shingles of a block handled in one matrix product
 
@@ -154,31 +155,32 @@ def similarity(left: pa.Array, right: pa.Array) -> pa.Array:
 
 
 def compare_with_centres(members: DataFrame, sets: DataFrame, closest: float) -> DataFrame:
-    """(centre, doc_id, similarity) of all pairs at least ``NEAR`` similar, over all rounds.
+    """(centre, doc_id, similarity) of documents that belong to one neighbourhood.
 
     ``members`` has the rows (bucket, doc_id). Each round compares every member
-    with its bucket's smallest document. A member with similarity below
-    ``closest`` stays for the next round, the others are done: whatever they can
-    be linked with is in the same neighbourhood.
+    with its bucket's smallest document; those at least ``NEAR`` similar are its
+    neighbours. A member with similarity below ``closest`` stays for the next
+    round, the others are done: whatever they can be linked with is in the same
+    neighbourhood. Members left after the last round become neighbours of their
+    bucket's centre without a similarity, so that none is lost.
     """
     near = None
-    while True:
+    for last in (False,) * (ROUNDS - 1) + (True,):
         centres = members.groupBy("bucket").agg(F.min("doc_id").alias("centre"), F.count(F.lit(1)).alias("n"))
         pairs = reliable_checkpoint(
             members.join(centres.where("n > 1").drop("n"), "bucket").where("doc_id <> centre")
         )
-        if pairs.isEmpty():
-            return near
         asked = pairs.select("doc_id", "centre").distinct().join(sets, "doc_id")
         other = sets.select(F.col("doc_id").alias("centre"), F.col("shingles").alias("others"))
         found = reliable_checkpoint(
-            asked.join(other, "centre")
-            .select("centre", "doc_id", similarity("shingles", "others").alias("similarity"))
-            .where(f"similarity >= {NEAR}")
+            asked.join(other, "centre").select("centre", "doc_id", similarity("shingles", "others").alias("similarity"))
         )
         near = found if near is None else near.unionAll(found)
-        done = found.where(f"similarity >= {closest}").select("centre", "doc_id")
-        members = pairs.join(done, ["centre", "doc_id"], "left_anti").select("bucket", "doc_id")
+        if not last:
+            near = near.where(f"similarity >= {NEAR}")
+            done = found.where(f"similarity >= {closest}").select("centre", "doc_id")
+            members = pairs.join(done, ["centre", "doc_id"], "left_anti").select("bucket", "doc_id")
+    return near
 
 
 def shared_shingles(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
