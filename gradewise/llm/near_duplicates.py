@@ -39,6 +39,7 @@ from gradewise.sources.sinks import reliable_checkpoint
 
 WORDS_PER_SHINGLE = 5
 PERCENT = 80
+REMEMBERED = 250_000  # word hashes per task
 BINS = 300
 BINS_PER_BAND = 6
 NEAR = 0.3  # members at least this similar to a centre form its neighbourhood
@@ -61,7 +62,7 @@ class WordHashes(dict):
     """Hash of each word, computed once per task."""
 
     def __missing__(self, word: bytes) -> int:
-        if len(self) > 2_000_000:
+        if len(self) > REMEMBERED:
             self.clear()
         self[word] = value = xxhash.xxh3_64_intdigest(word)
         return value
