@@ -42,7 +42,7 @@ SPLIT_PATTERN = (
 WHITE_SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 
 # Fragments and units remembered per task before the memory is emptied.
-REMEMBERED = 1_000_000
+REMEMBERED = 400_000
 
 
 def byte_characters() -> list[str]:
