@@ -11,8 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gradewise.functions.grades import ingest_score
-from gradewise.functions.typed import int_text, long_text
-from gradewise.operators.joins import broadcast_if_small
+from gradewise.functions.typed import int_text, long_text, whole_number_text
 from gradewise.operators.ordering import rank_desc
 from gradewise.sources.tables import RAW_TEXT_COLUMNS
 
@@ -109,9 +108,7 @@ def retake_outcomes(raw: DataFrame) -> DataFrame:
         ingest_score("grade").alias("_score"),
         long_text("student_id").alias("_sid"),
     ).filter(F.col("_score").isNotNull() & F.col("_sid").isNotNull())
-    distinct_rows = scored.repartition("_sid", "course_id").dropDuplicates(
-        [*RAW_TEXT_COLUMNS, "exported_at"]
-    )
+    distinct_rows = scored.repartition("_sid", "course_id").distinct()
     year = int_text("school_year")
     sem = int_text("semester")
     order_key = F.struct(
@@ -157,6 +154,77 @@ def student_gpa(clean: DataFrame) -> DataFrame:
     )
 
 
+def student_progress_by_term(raw: DataFrame) -> DataFrame:
+    """Per student and term: mean of the term, mean and credits so far, and the change.
+
+    A term changes a course's part in the totals only by what the best score or
+    the credits grew, so the totals are running sums of these differences over a
+    student's terms. Only courses with credits above 0 count.
+    """
+    attempts = raw.select(
+        long_text("student_id").alias("student_id"), int_text("school_year").alias("school_year"),
+        int_text("semester").alias("semester"), "course_id",
+        ingest_score("grade").alias("score"), whole_number_text("credits").alias("credits"),
+    ).dropna(subset=["student_id", "school_year", "semester", "score"])
+    term = ["student_id", "school_year", "semester"]
+    courses = attempts.groupBy(*term, "course_id").agg(
+        F.max("score").alias("term_best"), F.max("credits").alias("term_credits")
+    )
+    of_course = Window.partitionBy("student_id", "course_id").orderBy("school_year", "semester")
+    so_far = of_course.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = courses.select(
+        *term, "course_id", "term_best",
+        F.max("term_best").over(so_far).alias("best"),
+        F.greatest(F.max("term_credits").over(so_far), F.lit(0)).alias("credits"),
+    )
+    parts = {
+        "attempted": F.col("credits"),
+        "passed": F.when(F.col("best") > 4.0, F.col("credits")).otherwise(0),
+        "points": F.col("best") * F.col("credits"),
+    }
+    grown = running.select(
+        *term, "credits", (F.col("term_best") * F.col("credits")).alias("term_points"),
+        *((part - F.coalesce(F.lag(part).over(of_course), F.lit(0))).alias(name) for name, part in parts.items()),
+    )
+    sums = grown.groupBy(*term).agg(*(F.sum(c).alias(c) for c in ("credits", "term_points", *parts)))
+    of_student = Window.partitionBy("student_id").orderBy("school_year", "semester")
+    total = of_student.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    mean = lambda points, credits: F.when(credits > 0, points / credits)
+    attempted = F.sum("attempted").over(total)
+    rows = sums.select(
+        *term,
+        mean(F.col("term_points"), F.col("credits")).alias("term_gpa"),
+        mean(F.sum("points").over(total), attempted).alias("total_gpa"),
+        attempted.cast("bigint").alias("credits_attempted"),
+        F.sum("passed").over(total).cast("bigint").alias("credits_passed"),
+    )
+    change = F.col("total_gpa") - F.lag("total_gpa").over(of_student)
+    return rows.select(*term, "term_gpa", "total_gpa", change.alias("change"), "credits_attempted", "credits_passed")
+
+
+def course_demand(clean: DataFrame, scope: DataFrame, students: DataFrame) -> DataFrame:
+    """Per course, the active students who still have to pass it, due now or overdue.
+
+    ``scope`` holds the curriculum rows of every student. A student counts once
+    per course, by the earliest compulsory term that lists it.
+    """
+    active = students.filter(F.lower(F.trim("status")) == "active").select("student_id", "semester")
+    needed = (
+        scope.filter(F.col("term") >= 1).select("student_id", "course_id", "term")
+        .join(active, "student_id")
+        .filter(F.col("term") <= F.col("semester"))
+        .groupBy("student_id", "course_id", "semester")
+        .agg(F.min("term").alias("term"))
+    )
+    best = clean.groupBy("student_id", "course_id").agg(F.max("score").alias("best"))
+    still = needed.join(best, ["student_id", "course_id"], "left").filter("best IS NULL OR best <= 4")
+    return still.groupBy("course_id").agg(
+        F.count_if(F.col("term") == F.col("semester")).alias("due"),
+        F.count_if(F.col("term") < F.col("semester")).alias("overdue"),
+        F.count_if(F.col("best").isNotNull()).alias("retaking"),
+    )
+
+
 def gpa_rank_in_cohort(gpa: DataFrame, students: DataFrame) -> DataFrame:
     """Rank of each registered student's GPA within faculty and cohort.
 
@@ -171,7 +239,7 @@ def gpa_rank_in_cohort(gpa: DataFrame, students: DataFrame) -> DataFrame:
         F.col("faculty").alias("_pf"), F.col("cohort").alias("_pc"), "peers"
     )
     out = ranked.join(
-        broadcast_if_small(peers),
+        peers,
         F.col("faculty").eqNullSafe(F.col("_pf")) & F.col("cohort").eqNullSafe(F.col("_pc")),
     )
     return out.select(
@@ -238,7 +306,7 @@ def late_arrivals(raw: DataFrame, late_after_seconds: int = LATE_AFTER_SECONDS)
         F.max("exported_at").alias("_last"),
         F.count(F.lit(1)).alias("rows"),
     )
-    fb = broadcast_if_small(firsts.select(*[F.col(k).alias("_" + k) for k in keys], "first_export"))
+    fb = firsts.select(*[F.col(k).alias("_" + k) for k in keys], "first_export")
     on = None
     for k in keys:
         c = raw[k].eqNullSafe(fb["_" + k])

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gradewise.operators.cleaning import CLEAN_ROWS_CTE
-from gradewise.operators.joins import broadcast_if_small, scope_keys
+from gradewise.operators.joins import scope_keys
 
 GENERAL = "ALL"
 
@@ -34,7 +34,12 @@ HARDEST_LEVEL = 3
 
 
 def difficulty_level(avg: Column, std: Column, pass_rate: Column) -> Column:
-    """1 (easy) .. 3 (hard); a null statistic fails a test."""
+    """1 (easy) .. 3 (hard); a null statistic fails a test.
+
+    Statistics are rounded first: the last digits of a mean or deviation depend
+    on the order in which rows were added up, and must not decide a level.
+    """
+    avg, std, pass_rate = (F.round(c, 9) for c in (avg, std, pass_rate))
     expr = None
     for level, min_avg, max_std, min_pass in LEVEL_RULES:
         cond = (avg >= min_avg) & (std <= max_std) & (pass_rate >= min_pass)
@@ -97,7 +102,7 @@ def curriculum_fanout(curriculum: DataFrame) -> DataFrame:
     membership = targets.select("target_faculty", F.col("target_faculty").alias("faculty")).unionByName(
         targets.select("target_faculty", F.lit(GENERAL).alias("faculty"))
     )
-    return curriculum.join(broadcast_if_small(membership), "faculty").select(
+    return curriculum.join(membership, "faculty").select(
         "target_faculty", *CURRICULUM_COLUMNS
     )
 
@@ -157,7 +162,7 @@ def curriculum_scope(
         .select("*", trk.alias("_tk"))
         .drop("track", "subtrack")
     )
-    cur = broadcast_if_small(curriculum.select(*CURRICULUM_COLUMNS))
+    cur = curriculum.select(*CURRICULUM_COLUMNS)
     return expanded.join(
         cur,
         (expanded["cohort"] == cur["cohort"])
@@ -212,7 +217,7 @@ def not_taken_courses(
     open_rows = scope.join(taken, keys, "left_anti")
     levels = course_levels(course_difficulty(clean, curriculum))
     out = open_rows.join(
-        broadcast_if_small(levels),
+        levels,
         (open_rows["person_faculty"] == levels["target_faculty"])
         & (open_rows["course_id"] == levels["course_id"]),
         "left",
@@ -248,7 +253,7 @@ def credit_mismatch(clean: DataFrame, students: DataFrame, curriculum: DataFrame
     rows = clean.filter(F.col("student_id").isNotNull() & F.col("credits").isNotNull()).join(
         students.select("student_id", "cohort"), "student_id"
     )
-    joined = rows.join(broadcast_if_small(listed), ["cohort", "course_id"])
+    joined = rows.join(listed, ["cohort", "course_id"])
     return (
         joined.filter(~F.array_contains("listed", F.col("credits")))
         .groupBy("course_id", "cohort", F.col("credits").alias("transcript_credits"), "listed")
@@ -345,8 +350,8 @@ stats AS (
   FROM clean WHERE faculty IS NOT NULL GROUP BY faculty, course_id
 ),
 course_stats AS (
-  SELECT *, CASE WHEN avg_score >= 6 AND std_score <= 2 AND pass_rate >= 70 THEN 1
-                 WHEN avg_score >= 5 AND std_score <= 3 AND pass_rate >= 50 THEN 2 ELSE 3 END AS level
+  SELECT *, CASE WHEN round(avg_score, 9) >= 6 AND round(std_score, 9) <= 2 AND round(pass_rate, 9) >= 70 THEN 1
+                 WHEN round(avg_score, 9) >= 5 AND round(std_score, 9) <= 3 AND round(pass_rate, 9) >= 50 THEN 2 ELSE 3 END AS level
   FROM stats
 )"""
 

@@ -66,15 +66,20 @@ def clip_predictions(predictions: DataFrame) -> DataFrame:
     )
 
 
-def model_report(split: DataFrame, models: dict[str, DataFrame]) -> DataFrame:
+def model_report(split: DataFrame, models: dict[str, DataFrame], overall: bool = False) -> DataFrame:
     """Coverage and errors per (model, faculty) on the same held-out rows.
 
     ``models`` maps a model name to its predictions (faculty, student_id,
     course_id, prediction). Every faculty with test rows gets a row per
-    model; errors are null when the model predicts none of its rows.
+    model; errors are null when the model predicts none of its rows. With
+    ``overall`` each model also has a row for faculty 'ALL' over all test rows.
     """
     test = split.filter(F.col("part") == "test")
-    test_rows = test.groupBy("faculty").agg(F.count(F.lit(1)).alias("test_rows"))
+    every = F.lit("ALL").alias("faculty")
+    counted = test.select("faculty")
+    if overall:
+        counted = counted.unionByName(test.select(every))
+    test_rows = counted.groupBy("faculty").agg(F.count(F.lit(1)).alias("test_rows"))
     parts = [
         preds.select("faculty", "student_id", "course_id", "prediction").withColumn("model", F.lit(name))
         for name, preds in models.items()
@@ -84,6 +89,8 @@ def model_report(split: DataFrame, models: dict[str, DataFrame]) -> DataFrame:
         test.select("faculty", "student_id", "course_id", "score"),
         ["faculty", "student_id", "course_id"],
     )
+    if overall:
+        scored = scored.unionByName(scored.withColumn("faculty", every))
     metrics = error_metrics(scored, ("model", "faculty"))
     rows = reduce(
         DataFrame.unionByName,

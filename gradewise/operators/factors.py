@@ -13,13 +13,12 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 from pyspark.ml.recommendation import ALS, ALSModel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gradewise.functions.grades import clip_score
 from gradewise.functions.vectors import dot
 from gradewise.operators.indexing import course_index, index_sizes, student_index
-from gradewise.operators.joins import broadcast_if_small
 from gradewise.operators.tasks import ship_by_value
 from gradewise.sources.sinks import checkpoint_dir
 
@@ -41,7 +40,7 @@ def _offsets(index: DataFrame) -> DataFrame:
 
 def global_ids(index: DataFrame, label: str, out: str) -> DataFrame:
     """(faculty, label, out): the faculty's dense idx shifted into its own id range."""
-    offsets = broadcast_if_small(_offsets(index))
+    offsets = _offsets(index)
     return index.join(offsets, "faculty").select(
         "faculty", label, (F.col("_offset") + F.col("idx")).cast("int").alias(out)
     )
@@ -67,7 +66,7 @@ class FactorModel:
 
     def with_ids(self, pairs: DataFrame) -> DataFrame:
         return pairs.join(self.students, ["faculty", "student_id"]).join(
-            broadcast_if_small(self.courses), ["faculty", "course_id"]
+            self.courses, ["faculty", "course_id"]
         )
 
     def predict(self, pairs: DataFrame) -> DataFrame:
@@ -95,7 +94,7 @@ def fit_factor_model(
     students = global_ids(student_index(ratings), "student_id", "uid")
     courses = global_ids(course_index(ratings), "course_id", "iid")
     data = ratings.join(students, ["faculty", "student_id"]).join(
-        broadcast_if_small(courses), ["faculty", "course_id"]
+        courses, ["faculty", "course_id"]
     )
     als = ALS(
         rank=rank,
@@ -116,6 +115,20 @@ def fit_factor_model(
     return FactorModel(model, students, courses)
 
 
+def save_factor_model(fm: FactorModel, path: str) -> None:
+    """Save the model together with the id maps its factors are numbered by."""
+    fm.model.write().overwrite().save(f"{path}/model")
+    fm.students.write.mode("overwrite").parquet(f"{path}/students")
+    fm.courses.write.mode("overwrite").parquet(f"{path}/courses")
+
+
+def load_factor_model(spark: SparkSession, path: str) -> FactorModel:
+    """A saved model, ready to predict without fitting again."""
+    return FactorModel(
+        ALSModel.load(f"{path}/model"), spark.read.parquet(f"{path}/students"), spark.read.parquet(f"{path}/courses")
+    )
+
+
 def factor_table(fm: FactorModel) -> DataFrame:
     """Both factor tables as (faculty, entity, key, features)."""
     s = fm.student_factors().select(
@@ -134,30 +147,33 @@ def als_predict(fm: FactorModel, test: DataFrame) -> DataFrame:
     )
 
 
-def score_with_factors(
-    pairs: DataFrame, student_factors: DataFrame, course_factors: DataFrame
+def recommend_topn(
+    candidates: DataFrame, student_factors: DataFrame, course_factors: DataFrame, means: DataFrame, n: int = 10
 ) -> DataFrame:
-    """Native dot product of joined factors (pairs without both factors are dropped)."""
+    """Per student, the n candidate courses with the highest clipped score.
+
+    Scores come from the factors; where the student or the course has none,
+    from ``means`` (faculty, course_id, mean), else 0. ``source`` names which.
+    """
     sf = student_factors.select("faculty", "student_id", F.col("features").alias("_u"))
-    cf = broadcast_if_small(
-        course_factors.select("faculty", "course_id", F.col("features").alias("_v"))
+    cf = course_factors.select("faculty", "course_id", F.col("features").alias("_v"))
+    scored = (
+        candidates.join(sf, ["faculty", "student_id"], "left")
+        .join(cf, ["faculty", "course_id"], "left")
+        .join(means, ["faculty", "course_id"], "left")
+    )
+    by_factors = F.when(F.col("_u").isNotNull() & F.col("_v").isNotNull(), dot("_u", "_v"))
+    source = F.when(by_factors.isNotNull(), F.lit("factors")).when(F.col("mean").isNotNull(), F.lit("course_mean"))
+    scored = scored.select(
+        "student_id", "faculty", "course_id",
+        clip_score(F.coalesce(by_factors, F.col("mean"), F.lit(0.0))).alias("prediction"),
+        F.coalesce(source, F.lit("none")).alias("source"),
     )
-    joined = pairs.join(sf, ["faculty", "student_id"]).join(cf, ["faculty", "course_id"])
-    return joined.withColumn("prediction", dot("_u", "_v")).drop("_u", "_v")
-
-
-def recommend_topn(
-    candidates: DataFrame, student_factors: DataFrame, course_factors: DataFrame, n: int = 10
-) -> DataFrame:
-    """Per student, the n candidate courses with the highest clipped factor score."""
-    scored = score_with_factors(
-        candidates.select("faculty", "student_id", "course_id").distinct(), student_factors, course_factors
-    ).withColumn("prediction", clip_score(F.col("prediction")))
     w = Window.partitionBy("student_id").orderBy(F.desc("prediction"), F.asc("course_id"))
     return (
         scored.withColumn("position", F.row_number().over(w))
         .filter(F.col("position") <= n)
-        .select("student_id", "faculty", "position", "course_id", "prediction")
+        .select("student_id", "faculty", "position", "course_id", "prediction", "source")
     )
 
 
@@ -191,6 +207,6 @@ def fold_in(grades: DataFrame, course_factors: DataFrame, reg: float = ALS_REG)
     that have factors, the same normal equations ALS uses for a user.
     ``grades`` holds (request_id, student_id, faculty, course_id, score).
     """
-    cf = broadcast_if_small(course_factors.select("faculty", "course_id", "features"))
+    cf = course_factors.select("faculty", "course_id", "features")
     rows = grades.join(cf, ["faculty", "course_id"])
     return rows.groupBy("request_id").applyInPandas(_fold_in_kernel(reg), FOLD_IN_SCHEMA)

@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gradewise.operators.catalog import GENERAL
-from gradewise.operators.joins import broadcast_if_small
 from gradewise.operators.ordering import number_rows
 
 
@@ -53,7 +52,7 @@ def apply_index_keep(
     rows: DataFrame, index: DataFrame, label: str = "course_id", group: str = "faculty"
 ) -> DataFrame:
     """Map labels to the group's index; unseen labels get n, a null group gets null."""
-    sizes = broadcast_if_small(index_sizes(index, group).withColumnRenamed(group, "_g"))
+    sizes = index_sizes(index, group).withColumnRenamed(group, "_g")
     idx = index.select(F.col(group).alias("_ig"), F.col(label).alias("_il"), F.col("idx").alias("_idx"))
     joined = rows.join(
         idx, (rows[group] == idx["_ig"]) & (rows[label] == idx["_il"]), "left"
@@ -66,6 +65,15 @@ def apply_index_keep(
     return joined.select(*rows.columns, value.cast("int").alias("idx"))
 
 
+def request_student_index(requests: DataFrame, index: DataFrame) -> DataFrame:
+    """Each request's student in the faculty's dictionary; unseen students share bucket n."""
+    known = index.select("faculty", "student_id", F.lit(True).alias("known"))
+    mapped = apply_index_keep(requests.select("request_id", "student_id", "faculty"), index, "student_id")
+    return mapped.join(known, ["faculty", "student_id"], "left").select(
+        "request_id", "student_id", "faculty", "idx", F.coalesce("known", F.lit(False)).alias("known")
+    )
+
+
 def extend_index(index: DataFrame, new_labels: DataFrame, label: str = "course_id") -> DataFrame:
     """Append labels absent from a faculty's index, numbered n, n+1, ... by label.
 
@@ -98,7 +106,7 @@ def curriculum_labels_per_faculty(curriculum: DataFrame, faculties: DataFrame) -
         fac.select("faculty", F.lit(GENERAL).alias("_cf"))
     )
     return curriculum.select(F.col("faculty").alias("_cf"), "course_id").join(
-        broadcast_if_small(member), "_cf"
+        member, "_cf"
     ).select("faculty", "course_id")
 
 

@@ -1,24 +1,10 @@
-"""Join helpers: broadcast only behind a size check, scope-key expansion."""
+"""Join helpers: expansion of a programme scope into join keys."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Rows above which a dimension is joined by shuffle instead of broadcast.
-BROADCAST_MAX_ROWS = 2_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast when it has at most ``max_rows`` rows.
-
-    The count runs one small job on the dimension; above the bound the plain
-    DataFrame is returned and Spark plans a shuffle join (AQE may still switch
-    to broadcast at run time when the shuffled side turns out small).
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
 
 def scope_keys(
     faculty: Column | str,

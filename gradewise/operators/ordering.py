@@ -16,7 +16,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gradewise.operators.joins import broadcast_if_small
 from gradewise.sources.sinks import reliable_checkpoint
 
 
@@ -46,7 +45,7 @@ def number_rows(
         else Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     )
     keys = ["_pid", *group_cols]
-    offsets = broadcast_if_small(
+    offsets = (
         counts.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0))).select(
             *[F.col(c).alias("_o" + c) for c in keys], "_offset"
         )

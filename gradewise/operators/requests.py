@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from gradewise.functions.grades import clip_score, request_score
 from gradewise.operators.catalog import curriculum_scope
 from gradewise.operators.cleaning import CLEAN_ROWS_CTE
-from gradewise.operators.joins import broadcast_if_small
 
 # Credits required to graduate when a request does not say.
 DEFAULT_CREDIT_TOTAL = 128
@@ -137,7 +136,7 @@ def term_lists(
     """
     faculty = distinct_requests(requests).select("request_id", F.col("faculty").alias("_rf"))
     cand = candidates.select("request_id", "course_id", "credits", "term").distinct().join(faculty, "request_id")
-    preds = broadcast_if_small(
+    preds = (
         predictions.select(F.col("faculty").alias("_pf"), F.col("course_id").alias("_pc"), "prediction")
     )
     scored = cand.join(

@@ -263,3 +263,18 @@ def run_students_without_grades(spark: SparkSession, base_dir: str) -> DataFrame
 def run_student_standing(spark: SparkSession, base_dir: str) -> DataFrame:
     """Credits passed, courses failed and credits remaining for every registered student."""
     return analytics.student_standing(clean_rows(spark, base_dir), _students(spark, base_dir))
+
+
+def run_student_progress_by_term(spark: SparkSession, base_dir: str) -> DataFrame:
+    return analytics.student_progress_by_term(read_raw_transcripts(spark, base_dir))
+
+
+def run_course_demand(spark: SparkSession, base_dir: str) -> DataFrame:
+    students = _students(spark, base_dir)
+    scope = catalog.student_scope(students, _curriculum(spark, base_dir))
+    return analytics.course_demand(clean_rows(spark, base_dir), scope, students)
+
+
+def run_request_student_index(spark: SparkSession, base_dir: str) -> DataFrame:
+    index = indexing.student_index(materialized_ratings(spark, base_dir))
+    return indexing.request_student_index(requests.distinct_requests(_requests(spark, base_dir)), index)

@@ -7,7 +7,7 @@ them; the serving job fits in-line when asked to run on its own.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gradewise.functions.grades import clip_score
@@ -21,12 +21,14 @@ from gradewise.operators import (
     neighbours,
     requests,
 )
-from gradewise.operators.joins import broadcast_if_small
 from gradewise.plans.analysis import split_rows
 from gradewise.plans.transcripts import clean_rows, materialized_ratings
 from gradewise.sources.sinks import output_path, write_table
 from gradewise.sources.tables import read_grade_requests, read_table
 
+# Credits a student can take in one semester.
+SEMESTER_CREDITS = 24
+
 SPLIT_COLUMNS = ["faculty", "student_id", "course_id", "score"]
 
 
@@ -56,17 +58,17 @@ def run_als_predict(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def run_als_recommend_topn(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per registered student, the 10 best-scored in-scope courses not yet taken."""
+    """Per registered student, the 10 best-scored in-scope courses never rated before."""
     ratings = materialized_ratings(spark, base_dir)
     fm = factors.fit_factor_model(ratings)
-    students = read_table(spark, base_dir, "students")
-    open_courses = catalog.not_taken_courses(
-        clean_rows(spark, base_dir), students, read_table(spark, base_dir, "curriculum")
-    )
-    candidates = open_courses.select("student_id", "course_id").join(
-        students.select("student_id", "faculty"), "student_id"
+    scope = catalog.student_scope(read_table(spark, base_dir, "students"), read_table(spark, base_dir, "curriculum"))
+    candidates = (
+        scope.select("student_id", F.col("person_faculty").alias("faculty"), "course_id")
+        .distinct()
+        .join(ratings.select("student_id", "course_id").distinct(), ["student_id", "course_id"], "left_anti")
     )
-    return factors.recommend_topn(candidates, fm.student_factors(), fm.course_factors(), n=10)
+    means = ratings.groupBy("faculty", "course_id").agg(F.avg("score").alias("mean"))
+    return factors.recommend_topn(candidates, fm.student_factors(), fm.course_factors(), means, n=10)
 
 
 def _request_grades(reqs: DataFrame) -> DataFrame:
@@ -90,7 +92,7 @@ def run_fit_models_per_faculty(spark: SparkSession, base_dir: str) -> DataFrame:
     s_index = write_table(indexing.student_index(ratings), output_path(spark, "model/student_index"))
     c_index = write_table(indexing.course_index(ratings), output_path(spark, "model/course_index"))
     fm = factors.fit_factor_model(ratings)
-    fm.model.write().overwrite().save(output_path(spark, "model/als"))
+    factors.save_factor_model(fm, output_path(spark, "model/als"))
     write_table(factors.factor_table(fm), output_path(spark, "model/factors"), ["faculty", "entity"])
     counts = ratings.groupBy("faculty").agg(F.count(F.lit(1)).alias("ratings"))
     ratings.unpersist()
@@ -152,21 +154,15 @@ def run_evaluate_models(spark: SparkSession, base_dir: str) -> DataFrame:
     }
     for head in heads.HEADS:
         models[head] = heads.train_head(train_f, head, factors.ALS_RANK).predict(test_f)
-    # Each model's predictions feed two reports (per faculty and overall); compute them once.
+    # Each model's predictions count per faculty and overall; compute them once.
     models = {name: preds.cache() for name, preds in models.items()}
-    per_faculty = evaluation.model_report(split, models)
-    overall = evaluation.model_report(split.withColumn("faculty", F.lit("ALL")), models_all(models))
-    report = per_faculty.unionByName(overall)
+    report = evaluation.model_report(split, models, overall=True)
     written = write_table(report, output_path(spark, "evaluation_report"))
     for frame in (split, train_f, test_f, sf, cf, *models.values()):
         frame.unpersist()
     return written
 
 
-def models_all(models: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    return {name: df.withColumn("faculty", F.lit("ALL")) for name, df in models.items()}
-
-
 # --- serving ---------------------------------------------------------------
 
 
@@ -199,8 +195,8 @@ def serve_requests(
     means = course_means.select(F.col("faculty").alias("_rf"), "course_id", F.col("avg_score").alias("_mean"))
     scored = (
         cand.join(folded.drop("_rf"), "request_id", "left")
-        .join(broadcast_if_small(cf), ["_rf", "course_id"], "left")
-        .join(broadcast_if_small(means), ["_rf", "course_id"], "left")
+        .join(cf, ["_rf", "course_id"], "left")
+        .join(means, ["_rf", "course_id"], "left")
     )
     factor_score = F.when(F.col("_u").isNotNull() & F.col("_v").isNotNull(), dot("_u", "_v"))
     scored = scored.select(
@@ -247,32 +243,48 @@ def run_serve_recommendations(spark: SparkSession, base_dir: str) -> DataFrame:
     return write_table(out, output_path(spark, "recommendations"))
 
 
-def plan_semester(lists: DataFrame, reqs: DataFrame) -> DataFrame:
-    """Choose a semester's courses per request from its term lists.
+def plan_semester(lists: DataFrame, reqs: DataFrame, credit_limit: int = SEMESTER_CREDITS) -> DataFrame:
+    """Choose the coming semester's courses for each student from the latest request's lists.
 
-    All open compulsory courses of the term the student is about to start are
-    taken; electives (term 0) follow in list order while their running credit
-    total stays within the elective budget. Running totals are a window per
-    request over its electives, bounded by the catalogue.
+    Open compulsory courses of the term the student is about to start come
+    first, then electives (term 0), both in list order. A course is taken if it
+    fits into what is left of ``credit_limit`` and, for an elective, of the
+    elective budget; one that does not fit is passed over and the next is tried.
+    A student's lists are bounded by the catalogue.
     """
-    semester = requests.distinct_requests(reqs).select("request_id", F.col("semester").alias("_sem"))
-    rows = lists.join(semester, "request_id")
-    compulsory = rows.filter(F.col("term") == F.col("_sem")).withColumn("kind", F.lit("compulsory"))
-    w = (
-        Window.partitionBy("request_id")
-        .orderBy("position", "course_id")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    latest = requests.latest_request_per_student(reqs).select("request_id", F.col("semester").alias("_sem"))
+    rows = lists.join(latest, "request_id").filter((F.col("term") == F.col("_sem")) | (F.col("term") == 0))
+    elective = F.col("term") == 0
+    course = F.struct(
+        elective.alias("elective"), "position", "course_id", F.coalesce("credits", F.lit(0)).alias("size"),
+        "term", "credits", "prediction",
+    )
+    offered = rows.groupBy("request_id", "student_id", "budget").agg(F.array_sort(F.collect_list(course)).alias("offers"))
+
+    def take(state, offer):
+        fits = (state["total"] + offer["size"] <= credit_limit) & (
+            ~offer["elective"] | (state["free"] + offer["size"] <= F.col("budget"))
+        )
+        return F.when(
+            fits,
+            F.struct(
+                (state["total"] + offer["size"]).alias("total"),
+                (state["free"] + F.when(offer["elective"], offer["size"]).otherwise(0)).alias("free"),
+                F.concat(state["taken"], F.array(offer["course_id"])).alias("taken"),
+            ),
+        ).otherwise(state)
+
+    start = F.struct(F.lit(0).alias("total"), F.lit(0).alias("free"), F.array().cast("array<string>").alias("taken"))
+    chosen = offered.select(
+        "request_id", "student_id", "budget", "offers", F.aggregate("offers", start, take)["taken"].alias("taken")
     )
-    electives = (
-        rows.filter(F.col("term") == 0)
-        .withColumn("_running", F.sum(F.coalesce("credits", F.lit(0))).over(w))
-        .filter(F.col("_running") <= F.col("budget"))
-        .drop("_running")
-        .withColumn("kind", F.lit("elective"))
+    picked = chosen.select(
+        "request_id", "student_id", "budget",
+        F.explode(F.filter("offers", lambda o: F.array_contains(F.col("taken"), o["course_id"]))).alias("c"),
     )
-    chosen = compulsory.unionByName(electives)
-    return chosen.select(
-        "request_id", "student_id", "kind", "term", "position", "course_id", "credits", "prediction", "budget"
+    return picked.select(
+        "request_id", "student_id", F.when(F.col("c.elective"), F.lit("elective")).otherwise("compulsory").alias("kind"),
+        "c.term", "c.position", "c.course_id", "c.credits", "c.prediction", "budget",
     )
 
 

@@ -10,6 +10,7 @@ is a folder under the output root used.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 OUTPUT_DIR_KEY = "spark.gradewise.output.dir"
 
@@ -54,10 +55,15 @@ def write_table(
 
     ``mode="overwrite"`` replaces the previous table at that path. The result
     is read back from storage so later steps start from the written files.
+
+    Folders are named by copies of the ``partition_by`` columns; the columns
+    themselves stay in the files, so codes such as '007' keep their type and an
+    empty code stays apart from null.
     """
-    writer = df.write.mode(mode)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
+    folders = {f"{c}_folder": F.col(c) for c in partition_by or ()}
+    writer = df.withColumns(folders).write.mode(mode) if folders else df.write.mode(mode)
+    if folders:
+        writer = writer.partitionBy(*folders)
     writer.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.parquet(path).drop(*folders)
 

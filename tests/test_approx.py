@@ -6,7 +6,7 @@ import math
 
 from pyspark.sql import functions as F
 
-from conftest import table_dir
+from table_sets import table_dir
 from gradewise.plans import analysis
 from gradewise.plans.transcripts import clean_rows
 

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows, duck, table_dir
+from table_sets import assert_same_rows, duck, table_dir
 from gradewise.operators import evaluation, neighbours, similarity
 from gradewise.plans.transcripts import ratings_rows
 from gradewise.sources.tables import read_table

@@ -8,7 +8,7 @@ import tempfile
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows, duck, table_dir
+from table_sets import assert_same_rows, duck, table_dir
 from gradewise.operators import merging
 from gradewise.plans.transcripts import run_merge_transcript_exports
 from gradewise.sources.tables import read_raw_transcripts

@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import functions as F
 
-from conftest import table_dir
+from table_sets import table_dir
 from gradewise.operators import factors, heads, requests
 from gradewise.plans import models
 from gradewise.plans.transcripts import ratings_rows

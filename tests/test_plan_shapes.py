@@ -11,7 +11,7 @@ import inspect
 
 import pytest
 
-from conftest import table_dir
+from table_sets import table_dir
 from gradewise.plans import analysis, transcripts
 
 FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")

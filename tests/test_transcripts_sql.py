@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_same_rows, duck, table_dir
+from table_sets import assert_same_rows, duck, table_dir
 from gradewise.operators import catalog, cleaning
 from gradewise.plans import transcripts as jobs
 
