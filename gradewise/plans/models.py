@@ -61,12 +61,7 @@ def run_als_recommend_topn(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per registered student, the 10 best-scored in-scope courses never rated before."""
     ratings = materialized_ratings(spark, base_dir)
     fm = factors.fit_factor_model(ratings)
-    scope = catalog.student_scope(read_table(spark, base_dir, "students"), read_table(spark, base_dir, "curriculum"))
-    candidates = (
-        scope.select("student_id", F.col("person_faculty").alias("faculty"), "course_id")
-        .distinct()
-        .join(ratings.select("student_id", "course_id").distinct(), ["student_id", "course_id"], "left_anti")
-    )
+    candidates = _open_courses(spark, base_dir, ratings)
     means = ratings.groupBy("faculty", "course_id").agg(F.avg("score").alias("mean"))
     return factors.recommend_topn(candidates, fm.student_factors(), fm.course_factors(), means, n=10)
 
@@ -107,12 +102,22 @@ def run_fit_models_per_faculty(spark: SparkSession, base_dir: str) -> DataFrame:
 # --- learned heads ---------------------------------------------------------
 
 
-def _head_predictions(spark: SparkSession, base_dir: str, head: str, epochs: int = heads.EPOCHS) -> DataFrame:
+def _head_predictions(spark: SparkSession, base_dir: str, head: str, candidates: DataFrame | None = None) -> DataFrame:
     train, test = _train_test(spark, base_dir)
-    fm = factors.fit_factor_model(train)
-    sf, cf = fm.student_factors().cache(), fm.course_factors().cache()
-    trained = heads.train_head(heads.head_features(train, sf, cf), head, factors.ALS_RANK, epochs)
-    return trained.predict(heads.head_features(test, sf, cf))
+    students, courses, rest = heads.fit_head_vectors(train)
+    trained = heads.train_heads(heads.head_features(rest, students, courses), [head])
+    pairs = test if candidates is None else test.unionByName(candidates)
+    return trained.predict(heads.head_features(pairs, students, courses), head)
+
+
+def _open_courses(spark: SparkSession, base_dir: str, ratings: DataFrame) -> DataFrame:
+    """(student_id, faculty, course_id): courses of each student's programme that the student has no rating in."""
+    scope = catalog.student_scope(read_table(spark, base_dir, "students"), read_table(spark, base_dir, "curriculum"))
+    return (
+        scope.select("student_id", F.col("person_faculty").alias("faculty"), "course_id")
+        .distinct()
+        .join(ratings.select("student_id", "course_id").distinct(), ["student_id", "course_id"], "left_anti")
+    )
 
 
 def run_gmf_head(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -126,8 +131,14 @@ def run_mlp_head(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def run_fused_head(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Fused head (both branches) seeded from factor-model vectors; held-out predictions."""
-    return _head_predictions(spark, base_dir, "fused")
+    """Fused head (both branches) over factor-model vectors.
+
+    Returns the held-out predictions, and those of every registered student's open
+    courses, where ``score`` is null.
+    """
+    ratings = materialized_ratings(spark, base_dir)
+    candidates = _open_courses(spark, base_dir, ratings).withColumn("score", F.lit(None).cast("double"))
+    return _head_predictions(spark, base_dir, "fused", candidates)
 
 
 # --- evaluation ------------------------------------------------------------
@@ -143,9 +154,9 @@ def run_evaluate_models(spark: SparkSession, base_dir: str) -> DataFrame:
     train = split.filter(F.col("part") == "train").select(*SPLIT_COLUMNS)
     test = split.filter(F.col("part") == "test").select(*SPLIT_COLUMNS)
     fm = factors.fit_factor_model(train)
-    sf, cf = fm.student_factors().cache(), fm.course_factors().cache()
-    train_f = heads.head_features(train, sf, cf).cache()
-    test_f = heads.head_features(test, sf, cf).cache()
+    students, courses, rest = heads.fit_head_vectors(train)
+    trained = heads.train_heads(heads.head_features(rest, students, courses), list(heads.HEADS))
+    test_f = heads.head_features(test, students, courses).cache()
     models = {
         "course_mean": evaluation.course_mean_predictions(split),
         "als": factors.als_predict(fm, test),
@@ -153,12 +164,12 @@ def run_evaluate_models(spark: SparkSession, base_dir: str) -> DataFrame:
         "user_knn": neighbours.user_knn_predict(split),
     }
     for head in heads.HEADS:
-        models[head] = heads.train_head(train_f, head, factors.ALS_RANK).predict(test_f)
+        models[head] = trained.predict(test_f, head)
     # Each model's predictions count per faculty and overall; compute them once.
     models = {name: preds.cache() for name, preds in models.items()}
     report = evaluation.model_report(split, models, overall=True)
     written = write_table(report, output_path(spark, "evaluation_report"))
-    for frame in (split, train_f, test_f, sf, cf, *models.values()):
+    for frame in (split, test_f, *models.values()):
         frame.unpersist()
     return written
 

@@ -35,13 +35,49 @@ def test_als_predictions_are_clipped_and_on_test_rows(spark):
 
 def test_head_training_loss_falls(spark):
     ratings = ratings_rows(spark, table_dir("sf0.001"))
-    fm = factors.fit_factor_model(ratings, rank=8, max_iter=5)
-    feats = heads.head_features(ratings, fm.student_factors(), fm.course_factors())
+    students, courses, rest = heads.fit_head_vectors(ratings, rank=8)
+    trained = heads.train_heads(heads.head_features(rest, students, courses, 8), list(heads.HEADS), 8, epochs=15)
+    runs = {}
+    for row in trained.history:
+        runs.setdefault((row["head"], row["faculty"]), []).append(row["mse"])
+    assert {head for head, _ in runs} == set(heads.HEADS)
+    assert all(losses[-1] < losses[0] for losses in runs.values()), runs
+
+
+def test_heads_beat_the_course_mean_where_tastes_differ(spark, monkeypatch):
+    # Made-up ratings: two kinds of students do well in opposite kinds of courses.
+    monkeypatch.setattr(heads, "REPLICA_ROWS", 1500)  # several replicas are averaged
+    rng = np.random.default_rng(3)
+    rows = [
+        ("CS", s, f"C{c}", float(np.clip(5 + (2.5 if s % 2 == c % 2 else -2.5) + rng.normal(0, 0.5), 0, 10)), rng.random() < 0.1)
+        for s in range(200)
+        for c in range(40)
+        if rng.random() < 0.8
+    ]
+    data = spark.createDataFrame(rows, "faculty string, student_id long, course_id string, score double, test boolean").cache()
+    train, test = data.filter("NOT test").drop("test"), data.filter("test").drop("test")
+    students, courses, rest = heads.fit_head_vectors(train, rank=8)
+    trained = heads.train_heads(heads.head_features(rest, students, courses, 8), list(heads.HEADS), 8)
+    means = train.groupBy("course_id").agg(F.avg("score").alias("prediction"))
+    error = F.sqrt(F.avg(F.pow(F.col("prediction") - F.col("score"), 2)))
+    plain = test.join(means, "course_id").agg(error).first()[0]
+    unseen = spark.createDataFrame([("CS", -1, "none", 5.0)], test.schema)
+    features = heads.head_features(test.unionByName(unseen), students, courses, 8)
     for head in heads.HEADS:
-        trained = heads.train_head(feats, head, rank=8, epochs=15)
-        first = {h["faculty"]: h["mse"] for h in trained.history if h["epoch"] == 1}
-        last = {h["faculty"]: h["mse"] for h in trained.history if h["epoch"] == 15}
-        assert all(last[f] < first[f] for f in first), (head, first, last)
+        predicted = trained.predict(features, head)
+        assert predicted.count() == test.count() + 1
+        assert predicted.filter("student_id >= 0").agg(error).first()[0] < 0.6 * plain, head
+
+
+def test_rate_falls_and_training_stops_without_progress():
+    net = heads.Network(np.zeros(1), np.zeros(1), np.zeros(1))
+    rates = []
+    for loss in (4.0, 3.0, 3.0, 5.0, 2.0, 2.1, 2.2, 2.3, 2.4):
+        assert not net.stopped
+        net.end_epoch(loss)
+        rates.append(net.rate)
+    assert net.stopped and net.best_loss == 2.0
+    assert np.allclose(rates, [1e-3, 1e-3, 1e-3, 1e-4, 1e-4, 1e-4, 1e-5, 1e-5, 1e-5])
 
 
 def test_gradients_match_finite_differences():
