@@ -10,6 +10,8 @@ on the driver.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.ml.recommendation import ALS, ALSModel
@@ -180,24 +182,17 @@ def recommend_topn(
 FOLD_IN_SCHEMA = "request_id long, student_id long, faculty string, n_grades int, features array<float>"
 
 
-def _fold_in_kernel(reg: float):
-    def solve(pdf: pd.DataFrame) -> pd.DataFrame:
-        y = np.vstack([np.asarray(v, dtype=np.float64) for v in pdf["features"]])
-        r = pdf["score"].to_numpy(np.float64)
-        n = len(r)
-        a = y.T @ y + reg * n * np.eye(y.shape[1])
-        x = np.linalg.solve(a, y.T @ r)
-        return pd.DataFrame(
-            {
-                "request_id": [int(pdf["request_id"].iloc[0])],
-                "student_id": [int(pdf["student_id"].iloc[0])],
-                "faculty": [pdf["faculty"].iloc[0]],
-                "n_grades": [n],
-                "features": [x.astype(np.float32).tolist()],
-            }
-        )
+def _fold_in_task(reg: float):
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            solved = []
+            for vectors, scores in zip(pdf["vectors"], pdf["scores"]):
+                y = np.asarray(vectors, dtype=np.float64).reshape(len(scores), -1)
+                a = y.T @ y + reg * len(scores) * np.eye(y.shape[1])
+                solved.append(np.linalg.solve(a, y.T @ scores).astype(np.float32))
+            yield pdf[["request_id", "student_id", "faculty", "n_grades"]].assign(features=solved)
 
-    return solve
+    return run
 
 
 def fold_in(grades: DataFrame, course_factors: DataFrame, reg: float = ALS_REG) -> DataFrame:
@@ -205,8 +200,17 @@ def fold_in(grades: DataFrame, course_factors: DataFrame, reg: float = ALS_REG)
 
     Per request, solves (Y'Y + reg * n * I) x = Y'r over the n graded courses
     that have factors, the same normal equations ALS uses for a user.
-    ``grades`` holds (request_id, student_id, faculty, course_id, score).
+    ``grades`` holds (request_id, student_id, faculty, course_id, score). A request
+    becomes one row with its few grades, and a task solves requests batch by batch.
     """
     cf = course_factors.select("faculty", "course_id", "features")
-    rows = grades.join(cf, ["faculty", "course_id"])
-    return rows.groupBy("request_id").applyInPandas(_fold_in_kernel(reg), FOLD_IN_SCHEMA)
+    graded = (
+        grades.join(cf, ["faculty", "course_id"])
+        .groupBy("request_id", "student_id", "faculty")
+        .agg(F.collect_list(F.struct("features", "score")).alias("g"))
+    )
+    rows = graded.select(
+        "request_id", "student_id", "faculty", F.size("g").alias("n_grades"),
+        F.flatten("g.features").alias("vectors"), F.col("g.score").alias("scores"),
+    )
+    return rows.mapInPandas(_fold_in_task(reg), FOLD_IN_SCHEMA)

@@ -1,8 +1,8 @@
 """Model jobs: factor fits, learned heads, evaluation, serving and planning.
 
 Every job reads the whole input tables under ``base_dir``. Fitted models and
-dictionaries are saved under the output root so a later scoring job can load
-them; the serving job fits in-line when asked to run on its own.
+dictionaries are saved under the output root. Serving jobs load a saved model
+when its folder is given, and fit one otherwise.
 """
 
 from __future__ import annotations
@@ -235,9 +235,12 @@ def serve_requests(
     )
 
 
-def _serving_inputs(spark: SparkSession, base_dir: str):
+def _serving_inputs(spark: SparkSession, base_dir: str, model_dir: str | None):
     clean = clean_rows(spark, base_dir)
-    fm = factors.fit_factor_model(materialized_ratings(spark, base_dir))
+    if model_dir:
+        fm = factors.load_factor_model(spark, model_dir)
+    else:
+        fm = factors.fit_factor_model(materialized_ratings(spark, base_dir))
     means = catalog.course_stats(clean).select("faculty", "course_id", "avg_score")
     return (
         read_grade_requests(spark, base_dir),
@@ -248,9 +251,12 @@ def _serving_inputs(spark: SparkSession, base_dir: str):
     )
 
 
-def run_serve_recommendations(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per-term recommendation lists with budgets for every grade request; written as a table."""
-    out = serve_requests(*_serving_inputs(spark, base_dir))
+def run_serve_recommendations(spark: SparkSession, base_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Per-term recommendation lists with budgets for every grade request; written as a table.
+
+    ``model_dir`` holds a factor model saved by ``save_factor_model``.
+    """
+    out = serve_requests(*_serving_inputs(spark, base_dir, model_dir))
     return write_table(out, output_path(spark, "recommendations"))
 
 
@@ -299,7 +305,8 @@ def plan_semester(lists: DataFrame, reqs: DataFrame, credit_limit: int = SEMESTE
     )
 
 
-def run_plan_semester(spark: SparkSession, base_dir: str) -> DataFrame:
-    inputs = _serving_inputs(spark, base_dir)
+def run_plan_semester(spark: SparkSession, base_dir: str, model_dir: str | None = None) -> DataFrame:
+    """A semester plan per student with a grade request; ``model_dir`` as for the recommendation lists."""
+    inputs = _serving_inputs(spark, base_dir, model_dir)
     lists = serve_requests(*inputs)
     return plan_semester(lists, inputs[0])

@@ -27,6 +27,20 @@ def test_fold_in_reproduces_fitted_user_factors(spark):
         assert np.allclose(vec, fitted[sid], atol=1e-3), sid
 
 
+def test_saved_model_serves_every_faculty_as_the_fitted_one(spark, tmp_path):
+    base, path = table_dir("sf0.001"), str(tmp_path / "als")
+    ratings = ratings_rows(spark, base).cache()
+    fitted = factors.fit_factor_model(ratings, rank=8, max_iter=5)
+    factors.save_factor_model(fitted, path)
+    loaded = factors.load_factor_model(spark, path)
+    keys = ["faculty", "student_id", "course_id"]
+    before = {tuple(r[k] for k in keys): r["prediction"] for r in factors.als_predict(fitted, ratings).collect()}
+    after = {tuple(r[k] for k in keys): r["prediction"] for r in factors.als_predict(loaded, ratings).collect()}
+    assert before == after and len({faculty for faculty, _, _ in after}) > 1
+    served = models.run_serve_recommendations(spark, base, path)
+    assert served.filter("source = 'factors'").select("request_id").distinct().count() > 1
+
+
 def test_als_predictions_are_clipped_and_on_test_rows(spark):
     preds = models.run_als_predict(spark, table_dir("sf0.001"))
     stats = preds.agg(F.min("prediction"), F.max("prediction"), F.count(F.lit(1))).first()
