@@ -1,24 +1,19 @@
 """Keyed upsert of grade exports into a table of one best row per (student, course).
 
-The table is Parquet partitioned by a hash bucket of the student id. A merge
-only reads the buckets its new rows touch, picks one winner per key under a
-total order, stages the new content of those buckets in a fresh folder and
-replaces just those buckets with a dynamic partition overwrite. Because the
-winner depends only on the set of rows, merging an export twice, or merging
-exports in any order, gives the same table.
+One winner per key is picked under a total order, so the table depends only on
+the set of rows: merging exports in any order gives the same table, and merging
+an export again writes nothing.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gradewise.operators.cleaning import typed_scored
+from gradewise.sources.keyed_tables import BUCKETS, upsert
 
-# Number of hash buckets (partitions) of the merged table.
-MERGE_BUCKETS = 64
+MERGE_KEYS = ["student_id", "course_id"]
 
 MERGED_COLUMNS = (
     "student_id",
@@ -64,48 +59,19 @@ def mergeable_rows(raw: DataFrame) -> DataFrame:
 
 def winners(rows: DataFrame) -> DataFrame:
     """One row per (student_id, course_id): the first under ``winner_order``."""
-    w = Window.partitionBy("student_id", "course_id").orderBy(*winner_order())
+    w = Window.partitionBy(*MERGE_KEYS).orderBy(*winner_order())
     return rows.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= 1).drop("_r")
 
 
-def _bucket(buckets: int):
-    return F.pmod(F.xxhash64("student_id"), F.lit(buckets)).cast("int")
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
-def _remove_own(spark: SparkSession, path: str) -> None:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
-
-
-def merge_exports(
-    spark: SparkSession, table: str, raw_exports: DataFrame, buckets: int = MERGE_BUCKETS
-) -> DataFrame:
-    """Merge raw export rows into the keyed table at ``table``; return the table."""
-    updates = winners(mergeable_rows(raw_exports)).withColumn("bucket", _bucket(buckets))
-    if not _exists(spark, table):
-        updates.write.partitionBy("bucket").parquet(table)
-        return spark.read.parquet(table)
-    touched = updates.select("bucket").distinct()
-    current = spark.read.parquet(table).join(F.broadcast(touched), "bucket")
-    merged = winners(current.unionByName(updates.select(*current.columns)))
-    staging = f"{table.rstrip('/')}_staging/{uuid.uuid4().hex}"
-    merged.write.partitionBy("bucket").parquet(staging)
-    (
-        spark.read.parquet(staging)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("bucket")
-        .parquet(table)
-    )
-    _remove_own(spark, staging)
-    return spark.read.parquet(table)
+def merge_exports(spark: SparkSession, table: str, raw_exports: DataFrame, buckets: int = BUCKETS) -> DataFrame:
+    """Merge raw export rows into the keyed table at ``table``; return the table.
+
+    ``buckets`` is the number of folders of a new table, to be chosen by the size
+    it will grow to.
+    """
+    order = Window.partitionBy(*MERGE_KEYS).orderBy(*winner_order(), "is_new")
+    rows = winners(mergeable_rows(raw_exports))
+    return upsert(spark, table, rows, MERGE_KEYS, F.row_number().over(order) == 1, buckets)
 
 
 def merged_view(table: DataFrame) -> DataFrame:

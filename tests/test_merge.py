@@ -33,3 +33,24 @@ def test_merge_job_is_repeat_safe(spark):
     assert_same_rows(first, duck(base), merging.MERGE_TRANSCRIPT_EXPORTS_SQL)
     again = run_merge_transcript_exports(spark, base)
     assert_same_rows(again, duck(base), merging.MERGE_TRANSCRIPT_EXPORTS_SQL)
+
+
+def _files(table):
+    return {os.path.join(d, f) for d, _, names in os.walk(table) for f in names if f.endswith(".parquet")}
+
+
+def test_merge_writes_only_what_changes(spark):
+    raw = read_raw_transcripts(spark, table_dir("sf0.001"))
+    table = os.path.join(tempfile.mkdtemp(prefix="merge-"), "grades")
+    merging.merge_exports(spark, table, raw, buckets=8)
+    first = _files(table)
+    merging.merge_exports(spark, table, raw)
+    assert _files(table) == first
+    # A made-up row that no stored row can beat.
+    one = merging.mergeable_rows(raw).where("score < 10").select("student_id", "course_id").first()
+    better = raw.where((F.trim("student_id") == str(one.student_id)) & (F.col("course_id") == one.course_id)).limit(1)
+    merging.merge_exports(spark, table, better.withColumn("grade", F.lit("10")).withColumn("exported_at", F.current_timestamp()))
+    second = _files(table)
+    assert second != first
+    assert len({os.path.dirname(f) for f in first ^ second}) == 1
+    assert len({os.path.dirname(f) for f in second}) == 8
