@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gradewise.operators import catalog, cleaning, merging
 from gradewise.sources.sinks import output_path, reliable_checkpoint, write_table
 from gradewise.sources.tables import read_raw_transcripts, read_table
+from gradewise.sources.workbooks import read_workbooks, typed_exports
 
 
 def clean_rows(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -28,6 +29,11 @@ def run_clean_transcripts(spark: SparkSession, base_dir: str) -> DataFrame:
     return write_table(clean, output_path(spark, "clean_transcripts"))
 
 
+def clean_uploads(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean best-attempt rows of all grade workbooks uploaded to ``folder``."""
+    return cleaning.clean_transcripts(typed_exports(read_workbooks(spark, folder)))
+
+
 def run_grade_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     return cleaning.grade_ingest(read_raw_transcripts(spark, base_dir))
 

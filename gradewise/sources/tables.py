@@ -77,3 +77,12 @@ def read_grade_requests(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.schema(GRADE_REQUEST_SCHEMA).parquet(
         table_path(base_dir, "grade_requests")
     )
+
+
+def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read CSV files with a header line under a declared schema.
+
+    Columns are found by their order, which the header must confirm. A quoted
+    cell may hold line breaks; a cell that does not fit its type becomes null.
+    """
+    return spark.read.schema(schema).csv(path, header=True, enforceSchema=False, multiLine=True, escape='"')

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import datetime
 import os
 import tempfile
 import zipfile
 
-from gradewise.sources.workbooks import parse_workbook, read_workbooks
+from gradewise.plans.transcripts import clean_uploads
+from gradewise.sources.tables import GRADE_ENTRY, read_csv
+from gradewise.sources.workbooks import read_workbooks, sheet_rows
 
 NS = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
 RELNS = 'xmlns:r="http://schemas.openxmlformats.org/officeDocument/2006/relationships"'
@@ -65,4 +68,37 @@ def test_parse_empty_sheet():
     path = os.path.join(tempfile.mkdtemp(prefix="books-"), "empty.xlsx")
     _book(path, "")
     with open(path, "rb") as fh:
-        assert parse_workbook(fh.read()) == ([], [])
+        assert list(sheet_rows(fh.read())) == []
+
+
+def test_uploaded_workbooks_are_cleaned(spark, tmp_path):
+    # Made-up grade rows: a day number, a written time and an unreadable one.
+    cells = [
+        ("course_id", "student_id", "grade", "exported_at"),
+        ("CS1001", "2000000001", "4", "45292.5"),
+        ("CS1001", "2000000001", "7.5", "2024-02-01T08:00:00"),
+        ("CS1002", "2000000001", "VT", "soon"),
+    ]
+    rows = "".join(
+        f'<row>{"".join(f"<c t=\"inlineStr\"><is><t>{v}</t></is></c>" for v in row)}</row>' for row in cells
+    )
+    _book(str(tmp_path / "grades.xlsx"), rows)
+    _book(str(tmp_path / "early.xlsx"), rows.replace("2000000001", "2000000002").replace("7.5", "1"))
+    got = {(r.student_id, r.course_id): r for r in clean_uploads(spark, str(tmp_path)).collect()}
+    assert {k: r.score for k, r in got.items()} == {
+        (2000000001, "CS1001"): 7.5,
+        (2000000001, "CS1002"): 0.0,
+        (2000000002, "CS1001"): 4.0,
+        (2000000002, "CS1002"): 0.0,
+    }
+    assert got[2000000001, "CS1001"].exported_at == datetime.datetime(2024, 2, 1, 8)
+    assert got[2000000002, "CS1001"].exported_at == datetime.datetime(2024, 1, 1, 12)
+    assert got[2000000001, "CS1002"].exported_at is None
+    assert got[2000000001, "CS1001"].source_file == "grades.xlsx"
+
+
+def test_csv_with_declared_schema(spark, tmp_path):
+    # Made-up courses, one with a line break, a comma and quotes in its name.
+    (tmp_path / "a.csv").write_text('course_id,course_name,credits,grade\n007,"Two\nlines, ""so""",3,8.0\nCS1,,x,\n')
+    rows = [tuple(r) for r in read_csv(spark, str(tmp_path), GRADE_ENTRY).collect()]
+    assert rows == [("007", 'Two\nlines, "so"', 3, "8.0"), ("CS1", None, None, None)]
