@@ -7,12 +7,15 @@ every task before it is exchanged.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gradewise.functions.grades import ingest_score
 from gradewise.functions.typed import int_text, long_text, whole_number_text
 from gradewise.operators.ordering import rank_desc
+from gradewise.sources.sinks import reliable_checkpoint
 from gradewise.sources.tables import RAW_TEXT_COLUMNS
 
 # Log2 of the HLL sketch size used for distinct-student estimates (~0.4% error).
@@ -299,32 +302,22 @@ def score_histogram(clean: DataFrame) -> DataFrame:
 
 
 def late_arrivals(raw: DataFrame, late_after_seconds: int = LATE_AFTER_SECONDS) -> DataFrame:
-    """Per faculty and term (as stored text): first export, rows, late rows, max delay in days."""
+    """Per faculty and term (as stored text): first export, rows, late rows, max delay in days.
+
+    The exports are read once, to count the rows of each term and export time.
+    """
     keys = ["faculty", "school_year", "semester"]
-    firsts = raw.groupBy(*keys).agg(
-        F.min("exported_at").alias("first_export"),
-        F.max("exported_at").alias("_last"),
-        F.count(F.lit(1)).alias("rows"),
-    )
-    fb = firsts.select(*[F.col(k).alias("_" + k) for k in keys], "first_export")
-    on = None
-    for k in keys:
-        c = raw[k].eqNullSafe(fb["_" + k])
-        on = c if on is None else on & c
-    delay = F.unix_micros(raw["exported_at"]) - F.unix_micros(fb["first_export"])
-    late = (
-        raw.join(fb, on)
-        .groupBy(*[raw[k] for k in keys])
-        .agg(F.count_if(delay > late_after_seconds * 1_000_000).alias("late_rows"))
-    )
-    out = firsts.join(late, [firsts[k].eqNullSafe(late[k]) for k in keys])
-    span = F.unix_micros(firsts["_last"]) - F.unix_micros(firsts["first_export"])
-    return out.select(
-        *[firsts[k] for k in keys],
-        firsts["first_export"],
-        firsts["rows"],
-        late["late_rows"],
-        F.floor(span / (86_400 * 1_000_000)).cast("bigint").alias("max_delay_days"),
+    counts = reliable_checkpoint(raw.groupBy(*keys, "exported_at").agg(F.count(F.lit(1)).alias("n")))
+    terms = counts.groupBy(*(F.col(k).alias(f"_{k}") for k in keys)).agg(F.min("exported_at").alias("first_export"))
+    delay = F.unix_micros("exported_at") - F.unix_micros("first_export")
+    return (
+        counts.join(terms, reduce(Column.__and__, (F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys)))
+        .groupBy(*keys, "first_export")
+        .agg(
+            F.sum("n").alias("rows"),
+            F.sum(F.when(delay > late_after_seconds * 1_000_000, F.col("n")).otherwise(0)).alias("late_rows"),
+            F.floor(F.max(delay) / (86_400 * 1_000_000)).cast("bigint").alias("max_delay_days"),
+        )
     )
 
 

@@ -208,13 +208,14 @@ def course_levels(difficulty: DataFrame) -> DataFrame:
 def not_taken_courses(
     clean: DataFrame, students: DataFrame, curriculum: DataFrame
 ) -> DataFrame:
-    """In-scope curriculum rows not taken under the same course, faculty, track and credits."""
+    """In-scope curriculum rows not taken under the same course, faculty, track and credits.
+
+    A row without credits equals no other, so it always stays open.
+    """
     scope = student_scope(students, curriculum)
-    taken = student_transcript(clean, students, curriculum).select(
-        "student_id", "course_id", "faculty", "track", "credits"
-    )
-    keys = ["student_id", "course_id", "faculty", "track", "credits"]
-    open_rows = scope.join(taken, keys, "left_anti")
+    taken = clean.select(F.col("student_id").alias("_student"), F.col("course_id").alias("_course"))
+    same = (F.col("student_id") == F.col("_student")) & (F.col("course_id") == F.col("_course"))
+    open_rows = scope.join(taken, same & F.col("credits").isNotNull(), "left_anti")
     levels = course_levels(course_difficulty(clean, curriculum))
     out = open_rows.join(
         levels,

@@ -309,45 +309,48 @@ STUDENT_TOPK_SCHEMA = "faculty string, student_1 long, student_2 long, similarit
 
 
 def _student_topk_block(k: int):
+    def closest(ids: np.ndarray, others: np.ndarray, sim: np.ndarray, valid: np.ndarray) -> pd.DataFrame:
+        rounded = np.round(sim, RANK_DECIMALS)
+        kth = _kth_threshold(rounded, valid, k)
+        x, y = np.nonzero(valid & (rounded >= kth[:, None]))
+        return pd.DataFrame({"student_1": ids[x], "student_2": others[y], "similarity": sim[x, y]})
+
     def run(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
-        empty = pd.DataFrame({"faculty": [], "student_1": [], "student_2": [], "similarity": []})
         if left.empty or right.empty:
-            return empty
+            return pd.DataFrame({"faculty": [], "student_1": [], "student_2": [], "similarity": []})
         right = unprefixed(right)
-        faculty = left["faculty"].iloc[0]
         courses = pd.unique(pd.concat([left["course_id"], right["course_id"]]))
         pos = {c: n for n, c in enumerate(courses)}
         il, ml, pl = _dense_students(left, pos)
         ir, mr, pr = _dense_students(right, pos)
         sim, common = _similarity_matrix(ml, pl, mr, pr)
         valid = (common > 0) & (il[:, None] != ir[None, :])
-        rounded = np.round(sim, RANK_DECIMALS)
-        kth = _kth_threshold(rounded, valid, k)
-        keep = valid & (rounded >= kth[:, None])
-        x, y = np.nonzero(keep)
-        if len(x) == 0:
-            return empty
-        return pd.DataFrame(
-            {"faculty": faculty, "student_1": il[x], "student_2": ir[y], "similarity": sim[x, y]}
-        )
+        found = [closest(il, ir, sim, valid)]
+        if left["bi"].iloc[0] != left["bj"].iloc[0]:
+            found.append(closest(ir, il, sim.T, valid.T))
+        return pd.concat(found, ignore_index=True).assign(faculty=left["faculty"].iloc[0])
 
     return run
 
 
-def _block_pairs(rows: DataFrame, home_col: str = "_b", blocks_col: str = "_nb"):
+def _block_pairs(rows: DataFrame, home_col: str = "_b", blocks_col: str = "_nb", once: bool = False):
     """Replicate rows to every block pair (bi, bj) of their faculty.
 
+    With ``once`` only pairs with bi <= bj are made, for work that serves both
+    directions.
+
     The left copy keeps its column names; the right copy gets an ``r_``
     prefix, so the two sides of the co-group never share attributes (a
     co-group of one lineage with itself otherwise loses right-side columns
     to column pruning).
     """
-    every = F.explode(F.sequence(F.lit(0), F.col(blocks_col) - 1))
-    left = rows.withColumn("bi", F.col(home_col)).withColumn("bj", every)
+    first, last = F.lit(0), F.col(blocks_col) - 1
+    home = F.col(home_col)
+    left = rows.withColumn("bi", home).withColumn("bj", F.explode(F.sequence(home if once else first, last)))
     right = rows.select(
         *[F.col(c).alias("r_" + c) for c in rows.columns],
-        F.col(home_col).alias("bj"),
-        every.alias("bi"),
+        home.alias("bj"),
+        F.explode(F.sequence(first, home if once else last)).alias("bi"),
     )
     return left, right
 
@@ -368,11 +371,11 @@ def student_neighbours_topk(
 ) -> DataFrame:
     """Each student's k most similar students of the faculty (ties at the cut kept).
 
-    Exact over all student pairs: each block pair yields its local top-k per
+    Exact over all student pairs: each pair of blocks is multiplied once and yields its local top-k per
     student (ties kept), and a window keeps the global top-k of those.
     """
     rows = with_home_block(ratings.select("faculty", "student_id", "course_id", "score"), per_block)
-    left, right = _block_pairs(rows)
+    left, right = _block_pairs(rows, once=True)
     local = cogroup_blocks(
         left, right, ["faculty", "bi", "bj"], _student_topk_block(k), STUDENT_TOPK_SCHEMA
     )

@@ -124,8 +124,9 @@ def run_student_transcript(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def run_not_taken_courses(spark: SparkSession, base_dir: str) -> DataFrame:
     """Not-yet-taken in-scope courses of every student, written as a table."""
+    clean = clean_rows(spark, base_dir).select("faculty", "student_id", "course_id", "score")
     rows = catalog.not_taken_courses(
-        clean_rows(spark, base_dir),
+        reliable_checkpoint(clean),
         read_table(spark, base_dir, "students"),
         read_table(spark, base_dir, "curriculum"),
     )
