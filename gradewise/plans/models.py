@@ -251,15 +251,21 @@ def _serving_inputs(spark: SparkSession, base_dir: str, model_dir: str | None):
     )
 
 
-def run_serve_recommendations(spark: SparkSession, base_dir: str, model_dir: str | None = None) -> DataFrame:
+def serve_recommendations(spark: SparkSession, base_dir: str, model_dir: str | None = None) -> DataFrame:
     """Per-term recommendation lists with budgets for every grade request; written as a table.
 
-    ``model_dir`` holds a factor model saved by ``save_factor_model``.
+    ``model_dir`` holds a factor model saved by ``save_factor_model``; without it
+    a model is fitted first.
     """
     out = serve_requests(*_serving_inputs(spark, base_dir, model_dir))
     return write_table(out, output_path(spark, "recommendations"))
 
 
+def run_serve_recommendations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fit the factor model and answer every grade request with it."""
+    return serve_recommendations(spark, base_dir)
+
+
 def plan_semester(lists: DataFrame, reqs: DataFrame, credit_limit: int = SEMESTER_CREDITS) -> DataFrame:
     """Choose the coming semester's courses for each student from the latest request's lists.
 
@@ -305,8 +311,13 @@ def plan_semester(lists: DataFrame, reqs: DataFrame, credit_limit: int = SEMESTE
     )
 
 
-def run_plan_semester(spark: SparkSession, base_dir: str, model_dir: str | None = None) -> DataFrame:
+def plan_semesters(spark: SparkSession, base_dir: str, model_dir: str | None = None) -> DataFrame:
     """A semester plan per student with a grade request; ``model_dir`` as for the recommendation lists."""
     inputs = _serving_inputs(spark, base_dir, model_dir)
     lists = serve_requests(*inputs)
     return plan_semester(lists, inputs[0])
+
+
+def run_plan_semester(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fit the factor model and plan the coming semester of every student with it."""
+    return plan_semesters(spark, base_dir)

@@ -37,7 +37,7 @@ def test_saved_model_serves_every_faculty_as_the_fitted_one(spark, tmp_path):
     before = {tuple(r[k] for k in keys): r["prediction"] for r in factors.als_predict(fitted, ratings).collect()}
     after = {tuple(r[k] for k in keys): r["prediction"] for r in factors.als_predict(loaded, ratings).collect()}
     assert before == after and len({faculty for faculty, _, _ in after}) > 1
-    served = models.run_serve_recommendations(spark, base, path)
+    served = models.serve_recommendations(spark, base, path)
     assert served.filter("source = 'factors'").select("request_id").distinct().count() > 1
 
 
