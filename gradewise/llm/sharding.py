@@ -1,13 +1,17 @@
 """Shards of equal row count that keep copies and related documents together.
 
 Documents with the same text form one group, and groups that share a line are
-linked. Labels (shard numbers) spread along the links: in every round each
-shared line names the shard where most of its documents are, and groups move
-there as far as the shard's quota allows. Afterwards all documents are put in
-the order of their label and dealt out in 24 equal runs, so that counts are at
-most one apart. Only a run's ends can separate documents of one label, and
-there documents without copies stand first; a group larger than a shard is
-spread over neighbouring shards.
+linked. A group starts with the others of its most common line that fits in a
+shard. Then labels (shard numbers) spread along the links: in every round each
+shared line names the shard where most of its texts are, and a group moves to
+the shard that its lines name most strongly, as far as the shard's quota
+allows. Rounds end when few groups move or the lines' texts come no closer
+together.
+
+Afterwards all documents are put in the order of their label and dealt out in
+24 equal runs, so that counts are at most one apart. Only a run's ends can
+separate documents of one label, and there documents without copies stand
+first; a group larger than a shard is spread over neighbouring shards.
 
 Null and empty texts have size 0 plus the row overhead and form one group.
 """
@@ -21,9 +25,9 @@ from gradewise.llm.texts import read_documents
 from gradewise.sources.sinks import reliable_checkpoint
 
 SHARDS = 24
-ROUNDS = 2
+SETTLED = 0.01  # share of linked groups that may still move when rounds end
+LEAST_GAIN = 0.001  # by which a round must bring linked groups closer together
 ROW_OVERHEAD = 8
-LINKS_PER_TEXT = 3
 SHORTEST_LINE = 20  # characters of a line that counts as a link
 SLACK = 1.05  # quota of a shard over the even share
 PARTITION_BITS = 33  # monotonically_increasing_id puts the partition above these bits
@@ -32,35 +36,43 @@ PARTITION_BITS = 33  # monotonically_increasing_id puts the partition above thes
 def describe_documents(docs: DataFrame) -> DataFrame:
     """(doc_id, size, text_crc32, text_key, line_keys) of every document.
 
-    ``line_keys`` are the smallest hashes of the text's longer lines: texts that
-    share most lines share most of these.
+    ``line_keys`` are the hashes of all the text's longer lines, each once.
     """
     text = F.coalesce(docs["text"], F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda line: F.length(line) >= SHORTEST_LINE)
-    keys = F.array_sort(F.array_distinct(F.transform(lines, lambda line: F.xxhash64(line))))
     return docs.select(
         docs["doc_id"],
         (F.octet_length(text) + ROW_OVERHEAD).cast("bigint").alias("size"),
         F.crc32(text).alias("text_crc32"),
         F.xxhash64(text, F.lit(1)).alias("text_key"),
-        F.slice(keys, 1, LINKS_PER_TEXT).alias("line_keys"),
+        F.array_sort(F.array_distinct(F.transform(lines, lambda line: F.xxhash64(line)))).alias("line_keys"),
     )
 
 
-def spread_labels(groups: DataFrame, links: DataFrame, quota: float, turn: int) -> DataFrame:
-    """One round: groups move towards the shard of most linked documents.
+def favourite_labels(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """(line_key, wish, strength) of every shared line.
+
+    ``wish`` is the shard with most of the line's texts, and ``strength`` their
+    number times their share in millionths: a line found everywhere is weak.
+    """
+    votes = links.join(groups, "text_key").groupBy("line_key", "label").agg(F.count(F.lit(1)).alias("votes"))
+    named = votes.groupBy("line_key").agg(
+        F.max_by("label", F.struct("votes", -F.col("label"))).alias("wish"),
+        F.max("votes").alias("votes"), F.sum("votes").alias("total"),
+    )
+    # Written out, so that a join can split a line that very many texts share.
+    return reliable_checkpoint(named.select("line_key", "wish", (F.col("votes") * F.expr("votes * 1000000 DIV total")).alias("strength")))
+
+
+def spread_labels(groups: DataFrame, links: DataFrame, favourites: DataFrame, quota: float, turn: int) -> DataFrame:
+    """One round: groups move towards the shard that their lines name most strongly.
 
     ``groups`` has text_key, n_rows and label, ``links`` text_key and line_key.
     A shard takes as many rows as its ``quota`` and its own leavers leave room
-    for; which groups go follows a hash.
+    for; which groups go follows a hash. ``moved`` tells which did.
     """
-    votes = links.join(groups, "text_key").groupBy("line_key", "label").agg(F.sum("n_rows").alias("votes"))
-    favourite = votes.groupBy("line_key").agg(
-        F.max_by("label", F.struct("votes", -F.col("label"))).alias("wish"), F.max("votes").alias("votes")
-    )
-    wishes = links.join(favourite, "line_key").groupBy("text_key").agg(
-        F.max_by("wish", F.struct("votes", -F.col("wish"))).alias("wish")
-    )
+    pulls = links.join(favourites, "line_key").groupBy("text_key", "wish").agg(F.sum("strength").alias("pull"))
+    wishes = pulls.groupBy("text_key").agg(F.max_by("wish", F.struct("pull", -F.col("wish"))).alias("wish"))
     wanted = groups.join(wishes, "text_key", "left").withColumn("wish", F.coalesce("wish", "label"))
     # One row per pair of shards, then one per shard.
     flows = wanted.groupBy("label", "wish").agg(F.sum("n_rows").alias("n"))
@@ -72,13 +84,28 @@ def spread_labels(groups: DataFrame, links: DataFrame, quota: float, turn: int)
         F.col("to").alias("wish"), (room / F.greatest("arriving", F.lit(1))).alias("taken_share")
     )
     draw = F.pmod(F.xxhash64("text_key", F.lit(turn)), F.lit(1_000_000)) / 1_000_000
-    moved = wanted.join(F.broadcast(shares), "wish")
-    return moved.select(
-        "text_key", "n_rows", F.when(draw < F.col("taken_share"), F.col("wish")).otherwise(F.col("label")).alias("label")
+    goes = (F.col("label") != F.col("wish")) & (draw < F.col("taken_share"))
+    return wanted.join(F.broadcast(shares), "wish").select(
+        "text_key", "n_rows", F.when(goes, F.col("wish")).otherwise(F.col("label")).alias("label"), goes.alias("moved")
     )
 
 
-def assign_shards(docs: DataFrame, n_shards: int = SHARDS, rounds: int = ROUNDS) -> DataFrame:
+def settle_labels(groups: DataFrame, links: DataFrame, quota: float) -> DataFrame:
+    """``groups`` after as many rounds as bring linked groups together."""
+    few = SETTLED * links.select("text_key").distinct().count()
+    before, together, turn = groups, 0, 0
+    while True:
+        favourites = favourite_labels(groups, links)
+        reached = favourites.agg(F.sum("strength")).first()[0] or 0
+        if reached <= together * (1 + LEAST_GAIN):
+            return groups if reached > together else before
+        moved = reliable_checkpoint(spread_labels(groups, links, favourites, quota, turn))
+        before, groups, together, turn = groups, moved.drop("moved"), reached, turn + 1
+        if moved.where("moved").count() <= few:
+            return groups
+
+
+def assign_shards(docs: DataFrame, n_shards: int = SHARDS) -> DataFrame:
     """(doc_id, size, text_crc32, shard, slot) of every document.
 
     Shards differ by at most one row; slots count from 0 in each.
@@ -87,17 +114,17 @@ def assign_shards(docs: DataFrame, n_shards: int = SHARDS, rounds: int = ROUNDS)
     texts = described.groupBy("text_key").agg(
         F.count(F.lit(1)).alias("n_rows"), F.first("line_keys").alias("line_keys")
     )
-    start = F.coalesce(F.get("line_keys", F.lit(0)), F.col("text_key"))
-    texts = reliable_checkpoint(
-        texts.withColumn("label", F.pmod(F.xxhash64(start), F.lit(n_shards)).cast("int"))
-    )
+    texts = reliable_checkpoint(texts)
+    quota = SLACK * described.count() / n_shards
     exploded = texts.select("text_key", F.explode("line_keys").alias("line_key"))
-    shared = exploded.groupBy("line_key").count().where("count > 1").select("line_key")
+    shared = reliable_checkpoint(exploded.groupBy("line_key").agg(F.count(F.lit(1)).alias("n_texts")).where("n_texts > 1"))
     links = reliable_checkpoint(exploded.join(shared, "line_key"))
-    groups = texts.select("text_key", "n_rows", "label")
-    quota = SLACK * described.count() / n_shards
-    for turn in range(rounds):
-        groups = reliable_checkpoint(spread_labels(groups, links, quota, turn))
+    leading = links.where(F.col("n_texts") <= quota).groupBy("text_key").agg(
+        F.max_by("line_key", F.struct("n_texts", "line_key")).alias("leading")
+    )
+    start = F.pmod(F.xxhash64(F.coalesce("leading", "text_key")), F.lit(n_shards)).cast("int")
+    groups = reliable_checkpoint(texts.join(leading, "text_key", "left").select("text_key", "n_rows", start.alias("label")))
+    groups = settle_labels(groups, links.select("text_key", "line_key"), quota)
 
     single = F.when(F.col("n_rows") > 1, 1).otherwise(F.pmod(F.col("text_key"), F.lit(2)) * 2)
     order = ["label", "side", "text_key", "doc_id"]

@@ -43,6 +43,17 @@ def test_shards_of_odd_documents(spark):
     assert assign_shards(docs.limit(0)).collect() == []
 
 
+def test_texts_sharing_one_line_of_many_stay_together(spark):
+    # Made-up texts: each two of a pair share one line and have 30 lines of their own.
+    def text(i):
+        own = [f"line {n} that only text {i} has" for n in range(30)]
+        return "\n".join([*own[:15], f"the line that pair {i // 2} shares", *own[15:]])
+
+    docs = spark.createDataFrame([(i, text(i)) for i in range(800)], "doc_id long, text string")
+    shard = {r.doc_id: r.shard for r in assign_shards(docs, 8).collect()}
+    assert sum(shard[i] == shard[i + 1] for i in range(0, 800, 2)) > 0.5 * 400
+
+
 def test_views_of_a_dialogue(spark):
     # Made-up dialogue turns, one of them repeated, with missing roles and texts.
     rows = [(1, 0, "system", "Be kind."), (1, 1, "Ana", "Hi"), (1, 2, "Bo", None), (1, 2, "Bo", None), (1, 3, " ", "?"), (2, 0, "system", "x"), (None, 0, "Ana", "lost")]
