@@ -8,16 +8,20 @@ the shard that its lines name most strongly, as far as the shard's quota
 allows. Rounds end when few groups move or the lines' texts come no closer
 together.
 
-Afterwards all documents are put in the order of their label and dealt out in
-24 equal runs, so that counts are at most one apart. Only a run's ends can
-separate documents of one label, and there documents without copies stand
-first; a group larger than a shard is spread over neighbouring shards.
+Texts without links then fill the labels up to a shard's rows. Afterwards all
+documents are put in the order of their label and dealt out in 24 equal runs, so
+that counts are at most one apart. Only a run's ends can separate documents of
+one label, and there documents without copies and links stand first; between
+them, texts stand by the line that ties them to their label. A group larger than
+a shard fills whole shards, and only its remaining rows count for its label.
 
 Null and empty texts have size 0 plus the row overhead and form one group.
 """
 
 from __future__ import annotations
 
+from itertools import accumulate
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -105,6 +109,16 @@ def settle_labels(groups: DataFrame, links: DataFrame, quota: float) -> DataFram
             return groups
 
 
+def fill_labels(texts: DataFrame, groups: DataFrame, even: float, n_labels: int) -> DataFrame:
+    """(text_key, label) of ``texts``, which have no links, where ``groups`` leave room."""
+    held = {r["label"]: r["n"] for r in groups.groupBy("label").agg(F.sum("n_rows").alias("n")).collect()}
+    room = [max(even - held.get(label, 0), 0) for label in range(n_labels)]
+    ends = [end / (sum(room) or 1) for end in accumulate(room)][:-1]
+    draw = F.pmod(F.xxhash64("text_key"), F.lit(1_000_000_000)) / 1_000_000_000
+    passed = F.filter(F.array(*map(F.lit, ends)).cast("array<double>"), lambda end: end <= draw)
+    return texts.select("text_key", F.size(passed).alias("label"))
+
+
 def assign_shards(docs: DataFrame, n_shards: int = SHARDS) -> DataFrame:
     """(doc_id, size, text_crc32, shard, slot) of every document.
 
@@ -115,21 +129,42 @@ def assign_shards(docs: DataFrame, n_shards: int = SHARDS) -> DataFrame:
         F.count(F.lit(1)).alias("n_rows"), F.first("line_keys").alias("line_keys")
     )
     texts = reliable_checkpoint(texts)
-    quota = SLACK * described.count() / n_shards
+    even = max(described.count() / n_shards, 1)
+    # Rows of a group beyond the shards that it fills alone, and the number of those shards.
+    alone = F.floor(F.col("n_rows") / even)
+    n_labels = max(n_shards - (texts.agg(F.sum(alone)).first()[0] or 0), 1)
+    rest = (F.col("n_rows") - F.floor(alone * even)).alias("n_rows")
+    quota = SLACK * even
     exploded = texts.select("text_key", F.explode("line_keys").alias("line_key"))
     shared = reliable_checkpoint(exploded.groupBy("line_key").agg(F.count(F.lit(1)).alias("n_texts")).where("n_texts > 1"))
     links = reliable_checkpoint(exploded.join(shared, "line_key"))
     leading = links.where(F.col("n_texts") <= quota).groupBy("text_key").agg(
         F.max_by("line_key", F.struct("n_texts", "line_key")).alias("leading")
     )
-    start = F.pmod(F.xxhash64(F.coalesce("leading", "text_key")), F.lit(n_shards)).cast("int")
-    groups = reliable_checkpoint(texts.join(leading, "text_key", "left").select("text_key", "n_rows", start.alias("label")))
-    groups = settle_labels(groups, links.select("text_key", "line_key"), quota)
-
-    single = F.when(F.col("n_rows") > 1, 1).otherwise(F.pmod(F.col("text_key"), F.lit(2)) * 2)
-    order = ["label", "side", "text_key", "doc_id"]
+    start = F.pmod(F.xxhash64(F.coalesce("leading", "line_key")), F.lit(n_labels)).cast("int")
+    linked = links.groupBy("text_key").agg(F.min("line_key").alias("line_key"))
+    groups = reliable_checkpoint(
+        texts.join(linked, "text_key").join(leading, "text_key", "left").select("text_key", rest, start.alias("label"))
+    )
+    links = links.select("text_key", "line_key")
+    groups = settle_labels(groups, links, quota)
+    # The strongest of the lines that name a text's own label ties it to the label.
+    ties = links.join(favourite_labels(groups, links), "line_key").join(groups, "text_key").where("wish = label")
+    ties = ties.groupBy("text_key").agg(F.max_by("line_key", F.struct("strength", "line_key")).alias("tie"))
+    others = fill_labels(texts.join(linked, "text_key", "left_anti"), groups, even, n_labels)
+    placed = groups.select("text_key", "label").join(ties, "text_key", "left").withColumn("linked", F.lit(True))
+    placed = placed.unionByName(others.withColumns({"tie": F.lit(None).cast("bigint"), "linked": F.lit(False)}))
+
+    side = (
+        F.when(alone > 0, -1).when(F.col("linked") | (F.col("n_rows") > 1), 1)
+        .otherwise(F.pmod(F.col("text_key"), F.lit(2)) * 2)
+    )
+    placed = reliable_checkpoint(
+        texts.join(placed, "text_key").select("text_key", "label", side.alias("side"), F.coalesce("tie", "text_key").alias("tie"))
+    )
+    order = ["label", "side", "tie", "text_key", "doc_id"]
     ordered = (
-        described.drop("line_keys").join(groups.withColumn("side", single), "text_key")
+        described.drop("line_keys").join(placed, "text_key")
         .repartitionByRange(*order).sortWithinPartitions(*order)
         .select("doc_id", "size", "text_crc32", F.monotonically_increasing_id().alias("place"))
     )

@@ -51,7 +51,7 @@ def test_texts_sharing_one_line_of_many_stay_together(spark):
 
     docs = spark.createDataFrame([(i, text(i)) for i in range(800)], "doc_id long, text string")
     shard = {r.doc_id: r.shard for r in assign_shards(docs, 8).collect()}
-    assert sum(shard[i] == shard[i + 1] for i in range(0, 800, 2)) > 0.5 * 400
+    assert sum(shard[i] == shard[i + 1] for i in range(0, 800, 2)) > 0.95 * 400
 
 
 def test_views_of_a_dialogue(spark):
