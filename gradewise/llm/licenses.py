@@ -3,9 +3,13 @@
 Every licence template is turned into hashes of short word runs; of each few
 neighbouring hashes the smallest is kept (winnowing), and an inverted index
 leads from these fingerprints to template and position. A document's word runs
-are looked up in the index. Hits that lie on about the same diagonal of one
-template make a candidate, and an alignment within a narrow band around that
-diagonal tells which words match, allowing for words changed, added or missing.
+are looked up in the index. Hits on neighbouring diagonals of one template make
+a candidate, and an alignment within a band around these diagonals tells which
+words match, allowing for words changed, added or missing. The words that tell
+licences apart (name, variant, version) must match without a change.
+
+Templates are common notices, short licences and the full texts in the folder
+``license_texts``.
 
 Each sufficiently covered match is one row with its span of characters. Null
 and empty texts, and texts without a notice, have no rows.
@@ -16,6 +20,8 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from collections.abc import Iterator
+from difflib import SequenceMatcher
+from pathlib import Path
 from typing import NamedTuple
 
 import numpy as np
@@ -48,12 +54,55 @@ TEMPLATES = {
         "documentation files (the \"Software\"), to deal in the Software without restriction"
     ),
     "All rights reserved": "All rights reserved",
+    "BSD": "Released under the BSD License",
+    "ISC": "Released under the ISC License",
+    "CC0-1.0": "Released under CC0 1.0",
+    "MPL-2.0": "Licensed under the Mozilla Public License, Version 2.0",
+    "MPL-2.0 notice": (
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was "
+        "not distributed with this file, You can obtain one at"
+    ),
+    "ISC grant": (
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+        "granted, provided that the above copyright notice and this permission notice appear in all copies."
+    ),
+    "BSD terms": (
+        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
+        "the following conditions are met: 1. Redistributions of source code must retain the above copyright notice, "
+        "this list of conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the "
+        "above copyright notice, this list of conditions and the following disclaimer in the documentation and/or "
+        "other materials provided with the distribution."
+    ),
+}
+GNU = {"GPL-2.0": "", "GPL-3.0": "", "LGPL-2.1": "Lesser ", "LGPL-3.0": "Lesser ", "AGPL-3.0": "Affero "}
+for _name, _kind in GNU.items():
+    _version = _name.split("-")[1].removesuffix(".0")
+    TEMPLATES[_name] = f"This work is licensed under the GNU {_kind}General Public License, version {_version}"
+    TEMPLATES[f"{_name} notice"] = TEMPLATES["GPL-3.0 notice"].replace(
+        "General Public License", f"{_kind}General Public License"
+    ).replace("version 3", f"version {_version}")
+CREATIVE_COMMONS = {
+    "BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-NC": "Attribution-NonCommercial",
+    "BY-ND": "Attribution-NoDerivatives", "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
 }
+for _kind, _words in CREATIVE_COMMONS.items():
+    for _version in ("3.0", "4.0"):
+        TEMPLATES[f"CC-{_kind}-{_version}"] = f"Licensed under CC {_kind} {_version}"
+        TEMPLATES[f"CC-{_kind}-{_version} notice"] = f"licensed under a Creative Commons {_words} {_version}"
+
+# Names, variants and versions, in lower-case words with single spaces.
+TELLING = re.compile(
+    r"\b(?:gnu (?:\w+ )?general public license|(?:apache|mit|bsd|isc|mozilla public) license|cc0 1 0"
+    r"|cc by (?:\w\w )*\d 0|creative commons attribution (?:\w+ )*?\d 0|(?:version|v) \d(?: \d)?)\b"
+)
 
 TEMPLATE_WORD = re.compile(r"\w+")
 RUN = 3  # words per fingerprint
 WINDOW = 2  # neighbouring runs of which one fingerprint is kept
-BAND = 4  # words by which a match may drift from its diagonal
+BAND = 4  # words by which a match may drift from the diagonals of its hits
+LONG = 300  # words from which a template is a full text, told apart by its title
+TITLE = 15  # words at a full text's start that hold its title
 MIN_COVERAGE = 0.8
 
 MATCHES = "array<struct<license: string, coverage: double, matched_words: int, start_char: int, end_char: int>>"
@@ -67,13 +116,23 @@ class Match(NamedTuple):
     end_char: int
 
 
-def align(template: list[int], words: list[int], shift: int) -> list[tuple[int, int]]:
+def full_texts() -> dict[str, str]:
+    """Full licence texts by name."""
+    return {f"{p.stem} text": p.read_text("utf-8") for p in sorted((Path(__file__).parent / "license_texts").glob("*.txt"))}
+
+
+def align(template: list[int], words: list[int], shift: int, last: int) -> list[tuple[int, int]]:
     """Matching (template, document) word positions of the best alignment.
 
-    The document position may differ from ``template position + shift`` by at
-    most ``BAND`` words. Among equally long alignments the tightest is taken.
+    The document position less the template position lies between ``shift`` and
+    ``last``, or at most ``BAND`` words outside. Among equally long alignments
+    the tightest is taken. Full texts are aligned by their longest common runs.
     """
-    width = 2 * BAND + 1
+    if len(template) > LONG:
+        begin = max(shift - BAND, 0)
+        blocks = SequenceMatcher(None, template, words[begin : last + len(template) + BAND], autojunk=False).get_matching_blocks()
+        return [(b.a + i, begin + b.b + i) for b in blocks for i in range(b.size)]
+    width = last - shift + 2 * BAND + 1
     best: list[list[tuple[int, int]]] = [[(0, 0)] * (width + 1) for _ in range(len(template) + 1)]
     for i in range(len(template) - 1, -1, -1):
         for k in range(width - 1, -1, -1):
@@ -106,16 +165,36 @@ class TemplateIndex:
         words = [TEMPLATE_WORD.findall(t.lower()) for t in templates.values()]
         self._code = {w: i + 1 for i, w in enumerate(dict.fromkeys(w for ws in words for w in ws))}
         self.templates = [[self._code[w] for w in ws] for ws in words]
+        self._counts = [np.bincount(t, minlength=len(self._code) + 1) for t in self.templates]
+        self._telling = [self._telling_words(ws) for ws in words]
         index = defaultdict(list)
         for number, template in enumerate(self.templates):
             runs = self._runs(np.array(template))
+            _, which, often = np.unique(runs, return_inverse=True, return_counts=True)
+            once = often[which] == 1
             for first in range(max(1, len(runs) - WINDOW + 1)):
                 at = first + int(np.argmin(runs[first : first + WINDOW]))
-                if (number, at) not in index[int(runs[at])]:
+                # A run that the template repeats would lie on several diagonals.
+                if once[at] and (number, at) not in index[int(runs[at])]:
                     index[int(runs[at])].append((number, at))
         self._index = dict(index)
         self._fingerprints = np.array(sorted(index))
 
+    @staticmethod
+    def _telling_words(words: list[str]) -> list[range]:
+        """Places of the phrases that must match as they are."""
+        joined = " ".join(words[:TITLE] if len(words) > LONG else words)
+        starts = [(joined.count(" ", 0, m.start()), m.group().count(" ") + 1) for m in TELLING.finditer(joined)]
+        return [range(start, start + n) for start, n in starts]
+
+    def _may_match(self, number: int, window: np.ndarray) -> bool:
+        """Whether the words of ``window``, in any order, could cover the template."""
+        template, counts = self.templates[number], self._counts[number]
+        there = np.bincount(window, minlength=len(counts))
+        return all(there[template[i]] for phrase in self._telling[number] for i in phrase) and (
+            np.minimum(there, counts)[1:].sum() >= MIN_COVERAGE * len(template)
+        )
+
     def _runs(self, codes: np.ndarray) -> np.ndarray:
         """A number for each run of words; 0 where a word is in no template."""
         if len(codes) < RUN:
@@ -138,18 +217,29 @@ class TemplateIndex:
         hits = np.flatnonzero(np.isin(runs, self._fingerprints) & (runs > 0))
         if not len(hits):
             return []
-        shifts = defaultdict(list)
+        shifts = defaultdict(set)
         for at in hits.tolist():
             for number, place in self._index[int(runs[at])]:
-                known = shifts[number]
-                if not known or at - place - known[-1] > BAND:
-                    known.append(at - place)
+                shifts[number].add(at - place)
         spans = None
         found, plain = [], codes.tolist()
-        for number, starts in shifts.items():
+        for number, diagonals in shifts.items():
             template = self.templates[number]
-            for shift in starts:
-                pairs = align(template, plain, shift)
+            # Words may be added or missing up to half the template; its next copy is further away.
+            reach = min(len(template) - 1, max(BAND, len(template) // 2))
+            bands: list[list[int]] = []
+            for shift in sorted(diagonals):
+                if bands and shift - bands[-1][1] <= reach:
+                    bands[-1][1] = shift
+                else:
+                    bands.append([shift, shift])
+            for shift, last in bands:
+                if not self._may_match(number, codes[max(shift - BAND, 0) : last + len(template) + BAND]):
+                    continue
+                pairs = align(template, plain, shift, last)
+                places = dict(pairs)
+                if any(places.get(i, -1) != places.get(phrase[0], -2) + i - phrase[0] for phrase in self._telling[number] for i in phrase):
+                    continue
                 if len(pairs) >= MIN_COVERAGE * len(template):
                     # Lower-casing can change the length of a text, so places are taken from the text itself.
                     spans = spans or [m.span() for m in TEMPLATE_WORD.finditer(text if len(text) == len(lowered) else lowered)]
@@ -166,7 +256,7 @@ class TemplateIndex:
 
 def scan_licenses(docs: DataFrame, templates: dict[str, str] | None = None) -> DataFrame:
     """(doc_id, license, coverage, matched_words, start_char, end_char) of every match."""
-    templates = templates or TEMPLATES
+    templates = templates or TEMPLATES | full_texts()
 
     def scan(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         index = TemplateIndex(templates)

@@ -4,7 +4,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from gradewise.llm import nearest
-from gradewise.llm.licenses import TEMPLATES, scan_licenses
+from gradewise.llm.licenses import TEMPLATES, TemplateIndex, full_texts, scan_licenses
 
 
 def test_licenses_with_changed_words(spark):
@@ -28,6 +28,25 @@ def test_licenses_with_changed_words(spark):
     assert scan_licenses(docs.limit(0)).collect() == []
 
 
+def test_licenses_are_told_apart():
+    texts = full_texts()
+    index = TemplateIndex(TEMPLATES | texts)
+    names = lambda text: [m.license for m in index.find(text)]
+    # Made-up sentences that differ in a name, variant or version only.
+    gnu = "This work is licensed under the GNU {}General Public License, version {}."
+    assert names(gnu.format("Lesser ", 3)) == ["LGPL-3.0"]
+    assert names(gnu.format("", 2)) == ["GPL-2.0"]
+    assert names(gnu.format("Affero ", 3)) == ["AGPL-3.0"]
+    assert names(gnu.format("", 7)) == []
+    assert names("Licensed under CC BY-ND 4.0") == ["CC-BY-ND-4.0"]
+    assert names("Licensed under CC BY-NC-SA 4.0. Licensed under CC BY 4.0") == ["CC-BY-NC-SA-4.0", "CC-BY-4.0"]
+    for name, text in TEMPLATES.items():
+        assert names(f"Before. {text} After.") == [name]
+    for name, text in texts.items():
+        assert name in names(f"Before. {text} After.")
+        assert names(f"{text}\n{text}").count(name) == 2
+
+
 def test_every_license_line_of_a_corpus(spark, data_dir):
     docs = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet")
     lines = docs.select("doc_id", F.explode(F.split("text", "\n")).alias("line"))
