@@ -214,7 +214,8 @@ class TemplateIndex:
         words = TEMPLATE_WORD.findall(lowered)
         codes = np.fromiter((self._code.get(w, 0) for w in words), np.int64, len(words))
         runs = self._runs(codes)
-        hits = np.flatnonzero(np.isin(runs, self._fingerprints) & (runs > 0))
+        near = np.searchsorted(self._fingerprints[:-1], runs)
+        hits = np.flatnonzero((self._fingerprints[near] == runs) & (runs > 0))
         if not len(hits):
             return []
         shifts = defaultdict(set)

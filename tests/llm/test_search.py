@@ -47,6 +47,12 @@ def test_licenses_are_told_apart():
         assert names(f"{text}\n{text}").count(name) == 2
 
 
+def test_notice_with_words_inserted():
+    # A made-up insertion in the middle of a notice.
+    notice = TEMPLATES["GPL-3.0 notice"].replace("as published by", "in the wording that was first published by")
+    assert [(m.license, m.coverage > 0.9) for m in TemplateIndex(TEMPLATES).find(notice)] == [("GPL-3.0 notice", True)]
+
+
 def test_every_license_line_of_a_corpus(spark, data_dir):
     docs = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet")
     lines = docs.select("doc_id", F.explode(F.split("text", "\n")).alias("line"))
