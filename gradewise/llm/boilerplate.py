@@ -30,7 +30,7 @@ MAX_REPEATED_PERCENT = 50
 MIN_CONTENT_SHARE = 0.5
 
 SAMPLE_PER_CLASS = 1_000
-TRAINING_LINES = 64  # longest stretch of lines that is fitted as one chain
+TRAINING_LINES = 64  # longer texts are fitted as several chains of so many lines
 
 MEASURES = (
     "n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, n_repeat_words bigint, "
@@ -188,25 +188,24 @@ def fit_field(chains: list[np.ndarray], junk: np.ndarray, steps: int = 150) -> L
 def fit_line_field(spark: SparkSession, base_dir: str, per_class: int = SAMPLE_PER_CLASS) -> LineField:
     """Fit the field on at most ``per_class`` good and as many bad labelled documents.
 
-    Of each document one stretch of at most ``TRAINING_LINES`` lines is used,
-    starting at a place given by the id, which bounds what reaches the driver.
+    All lines of these documents are used.
     """
 
-    def describe(ids: pa.Array, texts: pa.Array) -> pa.Array:
-        chains = []
-        for doc_id, text in zip(ids.to_pylist(), texts.to_pylist()):
-            lines = [(line, own) for line in text.split("\n") if (own := WORD.findall(line))]
-            start = doc_id % max(1, len(lines) - TRAINING_LINES + 1)
-            chains.append([v for line in lines[start : start + TRAINING_LINES] for v in describe_line(*line)])
-        return pa.array(chains, pa.list_(pa.float64()))
+    def describe(texts: pa.Array) -> pa.Array:
+        lines = ([(line, own) for line in text.split("\n") if (own := WORD.findall(line))] for text in texts.to_pylist())
+        return pa.array([[v for line in own for v in describe_line(*line)] for own in lines], pa.list_(pa.float64()))
 
-    values = F.arrow_udf(describe, "array<double>")("doc_id", "text").alias("lines")
+    values = F.arrow_udf(describe, "array<double>")("text").alias("lines")
     rows = labelled_sample(spark, base_dir, per_class).select("doc_id", "quality", values).collect()
     rows = sorted((r for r in rows if r.lines), key=lambda r: r.doc_id)
     width = len(describe_line("a", ["a"]))
-    return fit_field(
-        [np.array(r.lines).reshape(-1, width) for r in rows], np.array([r.quality == 0 for r in rows], dtype=bool)
-    )
+    chains, junk = [], []
+    for r in rows:
+        lines = np.array(r.lines).reshape(-1, width)
+        parts = np.split(lines, range(TRAINING_LINES, len(lines), TRAINING_LINES))
+        chains += parts
+        junk += [r.quality == 0] * len(parts)
+    return fit_field(chains, np.array(junk, dtype=bool))
 
 
 def measure_column(spark: SparkSession, text: Column, field: LineField) -> Column:

@@ -15,7 +15,6 @@ document of one kind, every score is the share of good labels (0.5 without any).
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -42,11 +41,8 @@ class CompressionModel(NamedTuple):
     weights: tuple[float, ...]
 
 
-def block_near(data: bytes, key: int) -> bytes:
-    """One block of a text at a place that depends on ``key`` only."""
-    room = len(data) - BLOCK_BYTES
-    start = zlib.crc32(str(key).encode()) % room if room > 0 else 0
-    return data[start : start + BLOCK_BYTES]
+def blocks_of(data: bytes) -> list[bytes]:
+    return [data[i : i + BLOCK_BYTES] for i in range(0, len(data), BLOCK_BYTES)]
 
 
 def build_dictionary(samples: list[bytes]) -> bytes:
@@ -74,7 +70,7 @@ class SizeMeter:
     def measure(self, text: str | None) -> tuple[float, float]:
         """(size difference over size sum, logarithm of the share left)."""
         data = (text or "").encode()
-        blocks = [data[i : i + BLOCK_BYTES] for i in range(0, len(data), BLOCK_BYTES)]
+        blocks = blocks_of(data)
         good, bad = (sum(map(len, map(compress, blocks))) for compress in self._compress)
         # The added bytes keep very short texts near neutral values.
         return (bad - good) / (bad + good + 1), float(np.log((good + bad + 20) / (2 * len(data) + 20)))
@@ -105,7 +101,7 @@ def fit_compression_model(
     """Fit dictionaries and curve on a bounded sample of labelled documents.
 
     At most ``per_class`` good and as many bad documents are read; half of them
-    give one block each to the dictionaries, the other half fit the curve.
+    give all their blocks to the dictionaries, the other half fit the curve.
     """
     sample = labelled_sample(spark, base_dir, per_class)
     half = F.xxhash64("doc_id", F.lit(1)) % 2 == 0
@@ -115,13 +111,9 @@ def fit_compression_model(
     )
     share = counts.get(1, 0) / sum(counts.values()) if counts else 0.5
 
-    @F.arrow_udf("binary")
-    def block(ids: pa.Array, texts: pa.Array) -> pa.Array:
-        return pa.array([block_near(t.encode(), i) for i, t in zip(ids.to_pylist(), texts.to_pylist())], pa.binary())
-
-    rows = sample.where(half).select("doc_id", "quality", block("doc_id", "text").alias("block")).collect()
+    rows = sample.where(half).select("doc_id", "quality", "text").collect()
     rows.sort(key=lambda r: r.doc_id)
-    blocks = [[bytes(r.block) for r in rows if r.quality == q and r.block] for q in (1, 0)]
+    blocks = [[block for r in rows if r.quality == q for block in blocks_of(r.text.encode())] for q in (1, 0)]
     share = min(max(share, 1e-6), 1 - 1e-6)
     constant = (float(np.log(share / (1 - share))), 0.0, 0.0)
     if not all(blocks):

@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gradewise.llm.texts import read_documents, vocabulary
-from gradewise.llm.tokenization import SPLIT_PATTERN, byte_characters
+from gradewise.llm.tokenization import SPLIT_PATTERN, BoundaryCoder, byte_characters
 from gradewise.operators.tasks import ship_by_value
 from gradewise.sources.sinks import reliable_checkpoint
 
@@ -38,6 +38,8 @@ WINDOW = 1024
 TIERS = (1024, 512, 256)
 END_TOKEN = 0
 TOKENS_PER_STEP = 1 << 19
+# Longer texts are encoded between certain cuts: the library gives up on white space of about a million characters.
+LONG_TEXT = 500_000
 
 PIECES = (
     "doc_id bigint, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint, "
@@ -71,12 +73,17 @@ def cut_documents(docs: DataFrame, window: int, tokenizer_json: str | None = Non
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer_json or vocabulary())
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = load_encoding(shared.value).encode_to_numpy
+        encode, long_texts = load_encoding(shared.value).encode_to_numpy, None
         task, seen = TaskContext.get().partitionId(), Counter()
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch[0].to_pylist(), batch[1].to_pylist()):
-                ids = np.append(encode(text or "", allowed_special="all"), END_TOKEN).astype("<u4")
+                if len(text or "") > LONG_TEXT:
+                    long_texts = long_texts or BoundaryCoder(shared.value)
+                    ids = long_texts.encode(text)
+                else:
+                    ids = encode(text or "", allowed_special="all")
+                ids = np.append(ids, END_TOKEN).astype("<u4")
                 for start in range(0, len(ids), window):
                     piece = ids[start : start + window]
                     n = len(piece)

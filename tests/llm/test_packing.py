@@ -55,6 +55,12 @@ def test_odd_documents(spark):
     assert pack_documents(docs.limit(0)).collect() == []
 
 
+def test_very_long_white_space(spark):
+    texts = {1: " " * 2_000_000 + "end", 2: "a" + "\t" * 2_000_000, 3: "\n" * 2_000_000, 4: "one two\n" * 80_000}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    check(pack_documents(docs).collect(), texts, 1024)
+
+
 def test_corpus_is_packed_with_little_padding(spark, data_dir):
     base = f"{data_dir}/sf0.01"
     texts = {r.doc_id: r.text for r in spark.read.parquet(f"{base}/documents.parquet").select("doc_id", "text").collect()}
