@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from gradewise.operators import (
     analytics,
     catalog,
+    course_search,
     evaluation,
     indexing,
     neighbours,
@@ -173,6 +174,17 @@ def run_course_neighbours_topk(spark: SparkSession, base_dir: str) -> DataFrame:
     return similarity.course_neighbours_topk(similarity.course_similarity(materialized_ratings(spark, base_dir)))
 
 
+def run_similar_courses_lsh(spark: SparkSession, base_dir: str) -> DataFrame:
+    """About five most similar courses per course, found without comparing every pair."""
+    return course_search.similar_courses(materialized_ratings(spark, base_dir))
+
+
+def run_similar_courses_lsh_recall(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Share of the exact five most similar courses that the approximate search finds, per course and faculty."""
+    ratings = materialized_ratings(spark, base_dir)
+    return course_search.search_recall(course_search.similar_courses(ratings), similarity.course_similarity(ratings))
+
+
 def run_student_neighbours_topk(spark: SparkSession, base_dir: str) -> DataFrame:
     return similarity.student_neighbours_topk(materialized_ratings(spark, base_dir))
 
