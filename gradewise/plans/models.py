@@ -16,6 +16,7 @@ from gradewise.operators import (
     catalog,
     evaluation,
     factors,
+    head_vectors,
     heads,
     indexing,
     neighbours,
@@ -104,10 +105,10 @@ def run_fit_models_per_faculty(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def _head_predictions(spark: SparkSession, base_dir: str, head: str, candidates: DataFrame | None = None) -> DataFrame:
     train, test = _train_test(spark, base_dir)
-    students, courses, rest = heads.fit_head_vectors(train)
-    trained = heads.train_heads(heads.head_features(rest, students, courses), [head])
+    vectors = head_vectors.fit_vectors(train)
+    trained = heads.train_heads(vectors.learning, [head])
     pairs = test if candidates is None else test.unionByName(candidates)
-    return trained.predict(heads.head_features(pairs, students, courses), head)
+    return trained.predict(head_vectors.pair_features(pairs, vectors.students, vectors.courses), head)
 
 
 def _open_courses(spark: SparkSession, base_dir: str, ratings: DataFrame) -> DataFrame:
@@ -154,9 +155,9 @@ def run_evaluate_models(spark: SparkSession, base_dir: str) -> DataFrame:
     train = split.filter(F.col("part") == "train").select(*SPLIT_COLUMNS)
     test = split.filter(F.col("part") == "test").select(*SPLIT_COLUMNS)
     fm = factors.fit_factor_model(train)
-    students, courses, rest = heads.fit_head_vectors(train)
-    trained = heads.train_heads(heads.head_features(rest, students, courses), list(heads.HEADS))
-    test_f = heads.head_features(test, students, courses).cache()
+    vectors = head_vectors.fit_vectors(train)
+    trained = heads.train_heads(vectors.learning, list(heads.HEADS))
+    test_f = head_vectors.pair_features(test, vectors.students, vectors.courses).cache()
     models = {
         "course_mean": evaluation.course_mean_predictions(split),
         "als": factors.als_predict(fm, test),

@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from table_sets import table_dir
-from gradewise.operators import factors, heads, requests
+from gradewise.operators import factors, head_vectors, heads, requests
 from gradewise.plans import models
 from gradewise.plans.transcripts import ratings_rows
 
@@ -49,8 +49,7 @@ def test_als_predictions_are_clipped_and_on_test_rows(spark):
 
 def test_head_training_loss_falls(spark):
     ratings = ratings_rows(spark, table_dir("sf0.001"))
-    students, courses, rest = heads.fit_head_vectors(ratings, rank=8)
-    trained = heads.train_heads(heads.head_features(rest, students, courses, 8), list(heads.HEADS), 8, epochs=15)
+    trained = heads.train_heads(head_vectors.fit_vectors(ratings, rank=8).learning, list(heads.HEADS), 8, epochs=15)
     runs = {}
     for row in trained.history:
         runs.setdefault((row["head"], row["faculty"]), []).append(row["mse"])
@@ -70,13 +69,13 @@ def test_heads_beat_the_course_mean_where_tastes_differ(spark, monkeypatch):
     ]
     data = spark.createDataFrame(rows, "faculty string, student_id long, course_id string, score double, test boolean").cache()
     train, test = data.filter("NOT test").drop("test"), data.filter("test").drop("test")
-    students, courses, rest = heads.fit_head_vectors(train, rank=8)
-    trained = heads.train_heads(heads.head_features(rest, students, courses, 8), list(heads.HEADS), 8)
+    vectors = head_vectors.fit_vectors(train, rank=8)
+    trained = heads.train_heads(vectors.learning, list(heads.HEADS), 8)
     means = train.groupBy("course_id").agg(F.avg("score").alias("prediction"))
     error = F.sqrt(F.avg(F.pow(F.col("prediction") - F.col("score"), 2)))
     plain = test.join(means, "course_id").agg(error).first()[0]
     unseen = spark.createDataFrame([("CS", -1, "none", 5.0)], test.schema)
-    features = heads.head_features(test.unionByName(unseen), students, courses, 8)
+    features = head_vectors.pair_features(test.unionByName(unseen), vectors.students, vectors.courses, 8)
     for head in heads.HEADS:
         predicted = trained.predict(features, head)
         assert predicted.count() == test.count() + 1
