@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from gradewise.operators import (
     analytics,
+    backtest,
     catalog,
     course_search,
     evaluation,
@@ -174,6 +175,11 @@ def run_course_neighbours_topk(spark: SparkSession, base_dir: str) -> DataFrame:
     return similarity.course_neighbours_topk(similarity.course_similarity(materialized_ratings(spark, base_dir)))
 
 
+def run_backtest_by_year(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Errors of the deterministic predictors for each school year, known only the years before it."""
+    return backtest.backtest_by_year(read_raw_transcripts(spark, base_dir))
+
+
 def run_similar_courses_lsh(spark: SparkSession, base_dir: str) -> DataFrame:
     """About five most similar courses per course, found without comparing every pair."""
     return course_search.similar_courses(materialized_ratings(spark, base_dir))

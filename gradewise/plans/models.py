@@ -7,6 +7,8 @@ when its folder is given, and fit one otherwise.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,11 +22,12 @@ from gradewise.operators import (
     heads,
     indexing,
     neighbours,
+    network_store,
     requests,
 )
 from gradewise.plans.analysis import split_rows
 from gradewise.plans.transcripts import clean_rows, materialized_ratings
-from gradewise.sources.sinks import output_path, write_table
+from gradewise.sources.sinks import output_path, reliable_checkpoint, write_table
 from gradewise.sources.tables import read_grade_requests, read_table
 
 # Credits a student can take in one semester.
@@ -142,6 +145,38 @@ def run_fused_head(spark: SparkSession, base_dir: str) -> DataFrame:
     return _head_predictions(spark, base_dir, "fused", candidates)
 
 
+def _networks_path(spark: SparkSession, base_dir: str) -> str:
+    """Folder of the networks trained on the tables of ``base_dir``."""
+    return output_path(spark, f"model/networks/{hashlib.md5(base_dir.encode()).hexdigest()}")
+
+
+def run_network_training_log(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Train and save the fused network of every faculty; one row per faculty and epoch."""
+    train, _ = _train_test(spark, base_dir)
+    return network_store.train_networks(train, _networks_path(spark, base_dir))
+
+
+def score_from_saved_models(spark: SparkSession, base_dir: str, model_dir: str) -> DataFrame:
+    """Scores of the test rows, and of every registered student's open courses (``score`` null).
+
+    Models are loaded from ``model_dir``; only faculties without one are trained first,
+    on the train rows. To train anew on changed tables, pass a new folder.
+    """
+    split = reliable_checkpoint(split_rows(spark, base_dir))
+    train = split.filter(F.col("part") == "train").select(*SPLIT_COLUMNS)
+    missing = train.filter(~F.col("faculty").isin(network_store.saved_faculties(spark, model_dir)))
+    if not missing.isEmpty():
+        network_store.train_networks(missing, model_dir)
+    candidates = _open_courses(spark, base_dir, split).withColumn("score", F.lit(None).cast("double"))
+    test = split.filter(F.col("part") == "test").select(*SPLIT_COLUMNS)
+    return network_store.score_pairs(test.unionByName(candidates), model_dir)
+
+
+def run_score_from_saved_models(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Scores by the networks saved for these tables, trained only where none is saved."""
+    return score_from_saved_models(spark, base_dir, _networks_path(spark, base_dir))
+
+
 # --- evaluation ------------------------------------------------------------
 
 
