@@ -23,6 +23,7 @@ from gradewise.operators import (
     indexing,
     neighbours,
     network_store,
+    offset_factors,
     requests,
 )
 from gradewise.plans.analysis import split_rows
@@ -103,6 +104,13 @@ def run_fit_models_per_faculty(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def run_choose_factor_settings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Choose rank and regularisation per faculty on validation rows, and save the chosen models for serving."""
+    report, chosen = offset_factors.choose_settings(reliable_checkpoint(split_rows(spark, base_dir)))
+    offset_factors.save_offset_factors(chosen, output_path(spark, "model/offset_factors"))
+    return report
+
+
 # --- learned heads ---------------------------------------------------------
 
 
@@ -213,48 +221,37 @@ def run_evaluate_models(spark: SparkSession, base_dir: str) -> DataFrame:
 # --- serving ---------------------------------------------------------------
 
 
-def serve_requests(
-    reqs: DataFrame,
-    students: DataFrame,
-    curriculum: DataFrame,
-    course_factors: DataFrame,
-    course_means: DataFrame,
-) -> DataFrame:
+def serve_requests(reqs: DataFrame, students: DataFrame, curriculum: DataFrame, courses: DataFrame) -> DataFrame:
     """Recommendation lists for every request.
 
-    Typed grades are cleaned, the student is folded into the faculty's factor
-    model, unseen in-scope courses are scored and clipped to 0..10 (courses
-    without factors fall back to the course mean, else 0), listed per term,
-    and each row carries the request's elective credit budget.
+    Typed grades are cleaned and give the student's offset and factors; unseen in-scope
+    courses are scored against ``courses`` of the faculty's model (means and factors)
+    and clipped to 0..10. Without usable grades a course has its mean, without a mean 0.
+    Courses are listed per term, and each row carries the request's elective credit budget.
     """
-    grades = _request_grades(reqs)
-    folded = factors.fold_in(grades, course_factors).select(
-        "request_id", F.col("faculty").alias("_rf"), F.col("features").alias("_u")
-    )
-    faculty = requests.distinct_requests(reqs).select("request_id", F.col("faculty").alias("_rf"))
+    folded = offset_factors.fold_in_students(_request_grades(reqs), courses).select("request_id", F.col("features").alias("_u"))
+    faculty = requests.distinct_requests(reqs).select("request_id", "faculty")
     cand = (
         requests.request_candidates(reqs, students, curriculum)
         .select("request_id", "student_id", "course_id", "credits", "term")
         .distinct()
         .join(faculty, "request_id")
     )
-    cf = course_factors.select(F.col("faculty").alias("_rf"), "course_id", F.col("features").alias("_v"))
-    means = course_means.select(F.col("faculty").alias("_rf"), "course_id", F.col("avg_score").alias("_mean"))
-    scored = (
-        cand.join(folded.drop("_rf"), "request_id", "left")
-        .join(cf, ["_rf", "course_id"], "left")
-        .join(means, ["_rf", "course_id"], "left")
+    scored = cand.join(folded, "request_id", "left").join(
+        courses.select("faculty", "course_id", "mean", offset_factors.with_constant("features").alias("_v")),
+        ["faculty", "course_id"],
+        "left",
     )
-    factor_score = F.when(F.col("_u").isNotNull() & F.col("_v").isNotNull(), dot("_u", "_v"))
+    above = F.when(F.col("_u").isNotNull() & F.col("_v").isNotNull(), dot("_u", "_v"))
     scored = scored.select(
         "request_id",
         "student_id",
         "term",
         "course_id",
         "credits",
-        clip_score(F.coalesce(factor_score, F.col("_mean"), F.lit(0.0))).alias("prediction"),
-        F.when(factor_score.isNotNull(), F.lit("factors"))
-        .when(F.col("_mean").isNotNull(), F.lit("course_mean"))
+        clip_score(F.coalesce(F.col("mean") + F.coalesce(above, F.lit(0.0)), F.lit(0.0))).alias("prediction"),
+        F.when(above.isNotNull(), F.lit("factors"))
+        .when(F.col("mean").isNotNull(), F.lit("course_mean"))
         .otherwise(F.lit("none"))
         .alias("source"),
     )
@@ -272,26 +269,23 @@ def serve_requests(
 
 
 def _serving_inputs(spark: SparkSession, base_dir: str, model_dir: str | None):
-    clean = clean_rows(spark, base_dir)
     if model_dir:
-        fm = factors.load_factor_model(spark, model_dir)
+        model = offset_factors.load_offset_factors(spark, model_dir)
     else:
-        fm = factors.fit_factor_model(materialized_ratings(spark, base_dir))
-    means = catalog.course_stats(clean).select("faculty", "course_id", "avg_score")
+        model = offset_factors.fit_offset_factors(materialized_ratings(spark, base_dir))
     return (
         read_grade_requests(spark, base_dir),
         read_table(spark, base_dir, "students"),
         read_table(spark, base_dir, "curriculum"),
-        fm.course_factors(),
-        means,
+        model.courses,
     )
 
 
 def serve_recommendations(spark: SparkSession, base_dir: str, model_dir: str | None = None) -> DataFrame:
     """Per-term recommendation lists with budgets for every grade request; written as a table.
 
-    ``model_dir`` holds a factor model saved by ``save_factor_model``; without it
-    a model is fitted first.
+    ``model_dir`` holds a model saved by ``save_offset_factors``; without it a model is
+    fitted first.
     """
     out = serve_requests(*_serving_inputs(spark, base_dir, model_dir))
     return write_table(out, output_path(spark, "recommendations"))
@@ -308,7 +302,8 @@ def plan_semester(lists: DataFrame, reqs: DataFrame, credit_limit: int = SEMESTE
     Open compulsory courses of the term the student is about to start come
     first, then electives (term 0), both in list order. A course is taken if it
     fits into what is left of ``credit_limit`` and, for an elective, of the
-    elective budget; one that does not fit is passed over and the next is tried.
+    elective budget; one that does not fit, or is already taken under another number of
+    credits, is passed over and the next is tried.
     A student's lists are bounded by the catalogue.
     """
     latest = requests.latest_request_per_student(reqs).select("request_id", F.col("semester").alias("_sem"))
@@ -323,23 +318,20 @@ def plan_semester(lists: DataFrame, reqs: DataFrame, credit_limit: int = SEMESTE
     def take(state, offer):
         fits = (state["total"] + offer["size"] <= credit_limit) & (
             ~offer["elective"] | (state["free"] + offer["size"] <= F.col("budget"))
-        )
+        ) & ~F.array_contains(state["taken"]["course_id"], offer["course_id"])
         return F.when(
             fits,
             F.struct(
                 (state["total"] + offer["size"]).alias("total"),
                 (state["free"] + F.when(offer["elective"], offer["size"]).otherwise(0)).alias("free"),
-                F.concat(state["taken"], F.array(offer["course_id"])).alias("taken"),
+                F.concat(state["taken"], F.array(offer)).alias("taken"),
             ),
         ).otherwise(state)
 
-    start = F.struct(F.lit(0).alias("total"), F.lit(0).alias("free"), F.array().cast("array<string>").alias("taken"))
-    chosen = offered.select(
-        "request_id", "student_id", "budget", "offers", F.aggregate("offers", start, take)["taken"].alias("taken")
-    )
-    picked = chosen.select(
-        "request_id", "student_id", "budget",
-        F.explode(F.filter("offers", lambda o: F.array_contains(F.col("taken"), o["course_id"]))).alias("c"),
+    none = F.filter("offers", lambda o: F.lit(False))
+    start = F.struct(F.lit(0).alias("total"), F.lit(0).alias("free"), none.alias("taken"))
+    picked = offered.select(
+        "request_id", "student_id", "budget", F.explode(F.aggregate("offers", start, take)["taken"]).alias("c")
     )
     return picked.select(
         "request_id", "student_id", F.when(F.col("c.elective"), F.lit("elective")).otherwise("compulsory").alias("kind"),

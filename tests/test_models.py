@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 import numpy as np
 from pyspark.sql import functions as F
 
 from table_sets import table_dir
-from gradewise.operators import factors, head_vectors, heads, requests
+from gradewise.operators import factors, head_vectors, heads, offset_factors, requests
+from gradewise.functions.grades import clip_score
+from gradewise.functions.vectors import dot
 from gradewise.plans import models
+from gradewise.plans.analysis import split_rows
 from gradewise.plans.transcripts import ratings_rows
+from gradewise.sources.tables import GRADE_REQUEST_SCHEMA
 
 
 def test_fold_in_reproduces_fitted_user_factors(spark):
@@ -37,8 +43,53 @@ def test_saved_model_serves_every_faculty_as_the_fitted_one(spark, tmp_path):
     before = {tuple(r[k] for k in keys): r["prediction"] for r in factors.als_predict(fitted, ratings).collect()}
     after = {tuple(r[k] for k in keys): r["prediction"] for r in factors.als_predict(loaded, ratings).collect()}
     assert before == after and len({faculty for faculty, _, _ in after}) > 1
-    served = models.serve_recommendations(spark, base, path)
-    assert served.filter("source = 'factors'").select("request_id").distinct().count() > 1
+
+
+def test_serving_from_a_saved_model_beats_the_course_mean(spark, tmp_path):
+    split = split_rows(spark, table_dir("sf0.01")).cache()
+    train, test = (split.where(F.col("part") == part).drop("part") for part in ("train", "test"))
+    offset_factors.save_offset_factors(offset_factors.fit_offset_factors(train), str(tmp_path))
+    loaded = offset_factors.load_offset_factors(spark, str(tmp_path))
+    # Every student comes as a new one, with the train grades typed in.
+    folded = offset_factors.fold_in_students(train.withColumn("request_id", F.col("student_id")), loaded.courses)
+    served = (
+        test.join(folded.select("faculty", "student_id", F.col("features").alias("u")), ["faculty", "student_id"])
+        .join(loaded.courses, ["faculty", "course_id"])
+        .withColumn("above", dot("u", offset_factors.with_constant("features")))
+    )
+    error = lambda c: F.avg(F.pow(clip_score(c) - F.col("score"), 2))
+    model, mean, n = served.agg(error(F.col("mean") + F.col("above")), error(F.col("mean")), F.count(F.lit(1))).first()
+    assert n > 0.9 * test.count() and model < 0.97 * mean
+    lists = models.serve_recommendations(spark, table_dir("sf0.01"), str(tmp_path))
+    assert lists.filter("source = 'factors'").select("request_id").distinct().count() > 1
+
+
+def test_chosen_factor_settings(spark):
+    rows = models.run_choose_factor_settings(spark, table_dir("sf0.01")).collect()
+    by_faculty = {}
+    for r in rows:
+        by_faculty.setdefault(r.faculty, []).append(r)
+    total = {"test": 0.0, "baseline": 0.0}
+    for own in by_faculty.values():
+        assert {(r.rank, r.regularisation) for r in own} == set(offset_factors.SETTINGS) and len(own) == len(offset_factors.SETTINGS)
+        assert len({(r.fit_rows, r.validation_rows) for r in own}) == 1 and min(own[0].fit_rows, own[0].validation_rows) > 0
+        best = min(own, key=lambda r: (r.validation_rmse, r.rank, -r.regularisation))
+        assert [r for r in own if r.chosen] == [best]
+        assert all((r.test_rmse is not None) == r.chosen for r in own)
+        total["test"] += best.test_rows * best.test_rmse**2
+        total["baseline"] += best.test_rows * best.baseline_rmse**2
+    assert total["test"] < total["baseline"]
+
+
+def test_a_course_under_two_credit_values_is_planned_once(spark):
+    lists = spark.createDataFrame(
+        [(1, 7, 0, p, c, k, 5.0, 100) for p, c, k in [(1, "A", 10), (2, "A", 4), (3, "B", 10), (4, "C", 3), (5, "D", 4)]],
+        "request_id long, student_id long, term int, position int, course_id string, credits int, prediction double, budget int",
+    )
+    sent = datetime(2024, 1, 1)
+    reqs = spark.createDataFrame([(1, 7, "CS", "CSAA", None, 2, 128, sent, sent, [])], GRADE_REQUEST_SCHEMA)
+    plan = models.plan_semester(lists, reqs, credit_limit=24).collect()
+    assert sorted((r.course_id, r.credits) for r in plan) == [("A", 10), ("B", 10), ("C", 3)]
 
 
 def test_als_predictions_are_clipped_and_on_test_rows(spark):
