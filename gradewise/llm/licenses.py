@@ -4,9 +4,9 @@ Every licence template is turned into hashes of short word runs; of each few
 neighbouring hashes the smallest is kept (winnowing), and an inverted index
 leads from these fingerprints to template and position. A document's word runs
 are looked up in the index. Hits on neighbouring diagonals of one template make
-a candidate, and an alignment within a band around these diagonals tells which
-words match, allowing for words changed, added or missing. The words that tell
-licences apart (name, variant, version) must match without a change.
+a candidate, and the best alignment within a band around these diagonals tells
+which words match, allowing for words changed, added or missing. The words that
+tell licences apart (name, variant, version) must match without a change.
 
 Templates are common notices, short licences and the full texts in the folder
 ``license_texts``.
@@ -20,7 +20,6 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from collections.abc import Iterator
-from difflib import SequenceMatcher
 from pathlib import Path
 from typing import NamedTuple
 
@@ -105,11 +104,15 @@ LONG = 300  # words from which a template is a full text, told apart by its titl
 TITLE = 15  # words at a full text's start that hold its title
 MIN_COVERAGE = 0.8
 
-MATCHES = "array<struct<license: string, coverage: double, matched_words: int, start_char: int, end_char: int>>"
+# A matched word counts more than any number of words passed over.
+MATCHED = 1 << 32
+
+MATCHES = "array<struct<license: string, template: string, coverage: double, matched_words: int, start_char: int, end_char: int>>"
 
 
 class Match(NamedTuple):
     license: str
+    template: str
     coverage: float
     matched_words: int
     start_char: int
@@ -121,40 +124,37 @@ def full_texts() -> dict[str, str]:
     return {f"{p.stem} text": p.read_text("utf-8") for p in sorted((Path(__file__).parent / "license_texts").glob("*.txt"))}
 
 
-def align(template: list[int], words: list[int], shift: int, last: int) -> list[tuple[int, int]]:
+def align(template: list[int], words: np.ndarray, shift: int, last: int) -> list[tuple[int, int]]:
     """Matching (template, document) word positions of the best alignment.
 
     The document position less the template position lies between ``shift`` and
-    ``last``, or at most ``BAND`` words outside. Among equally long alignments
-    the tightest is taken. Full texts are aligned by their longest common runs.
+    ``last``, or at most ``BAND`` words outside. Among equally long alignments the one
+    that passes over the fewest words of the document is taken.
     """
-    if len(template) > LONG:
-        begin = max(shift - BAND, 0)
-        blocks = SequenceMatcher(None, template, words[begin : last + len(template) + BAND], autojunk=False).get_matching_blocks()
-        return [(b.a + i, begin + b.b + i) for b in blocks for i in range(b.size)]
-    width = last - shift + 2 * BAND + 1
-    best: list[list[tuple[int, int]]] = [[(0, 0)] * (width + 1) for _ in range(len(template) + 1)]
-    for i in range(len(template) - 1, -1, -1):
-        for k in range(width - 1, -1, -1):
-            j = i + shift + k - BAND
-            skip_template = best[i + 1][k - 1] if k else (0, 0)
-            skip_word = best[i][k + 1]
-            choice = max(skip_template, (skip_word[0], skip_word[1] - 1))
-            if 0 <= j < len(words) and words[j] == template[i]:
-                after = best[i + 1][k]
-                choice = max(choice, (after[0] + 1, after[1]))
-            best[i][k] = choice
-    pairs, i, k = [], 0, max(range(width), key=lambda k: best[0][k])
-    while i < len(template) and k < width and best[i][k][0]:
-        j, after = i + shift + k - BAND, best[i + 1][k]
-        if 0 <= j < len(words) and words[j] == template[i] and best[i][k] == (after[0] + 1, after[1]):
-            pairs.append((i, j))
-            i += 1
-        elif k and best[i][k] == best[i + 1][k - 1]:
-            i, k = i + 1, k - 1
+    low, width = shift - BAND, last - shift + 2 * BAND + 1
+    there = np.full(len(template) + width, -1, dtype=np.int64)
+    begin, end = max(low, 0), min(low + len(there), len(words))
+    there[begin - low : end - low] = words[begin:end]
+    column = np.arange(width)
+    best = np.zeros(width + 1, dtype=np.int64)
+    steps = np.zeros((len(template), width), dtype=np.uint8)
+    for i, word in enumerate(template):
+        matched = np.where(there[i : i + width] == word, best[:-1] + MATCHED, 0)
+        without = np.maximum(matched, best[1:])
+        # Passing over a word costs one, so the best earlier column is a running maximum.
+        row = np.maximum.accumulate(without + column) - column
+        steps[i] = np.where(row <= 0, 0, np.where(row == matched, 1, np.where(row == best[1:], 2, 3)))
+        best[:-1] = np.maximum(row, 0)
+    pairs, i, k = [], len(template) - 1, int(np.argmax(best))
+    while i >= 0 and k < width and steps[i, k]:
+        step = steps[i, k]
+        if step == 1:
+            pairs.append((i, i + low + k))
+        if step == 3:
+            k -= 1
         else:
-            k += 1
-    return pairs
+            i, k = i - 1, k + (step == 2)
+    return pairs[::-1]
 
 
 class TemplateIndex:
@@ -210,8 +210,10 @@ class TemplateIndex:
 
     def find(self, text: str | None) -> list[Match]:
         """All sufficiently covered matches of a whole text, without overlaps, in order."""
-        lowered = (text or "").lower()
-        words = TEMPLATE_WORD.findall(lowered)
+        text = text or ""
+        lowered = text.lower()
+        # Lower-casing can change the length of a text and where its words end.
+        words = TEMPLATE_WORD.findall(lowered) if len(lowered) == len(text) else [w.lower() for w in TEMPLATE_WORD.findall(text)]
         codes = np.fromiter((self._code.get(w, 0) for w in words), np.int64, len(words))
         runs = self._runs(codes)
         near = np.searchsorted(self._fingerprints[:-1], runs)
@@ -223,31 +225,35 @@ class TemplateIndex:
             for number, place in self._index[int(runs[at])]:
                 shifts[number].add(at - place)
         spans = None
-        found, plain = [], codes.tolist()
+        found = []
         for number, diagonals in shifts.items():
             template = self.templates[number]
             # Words may be added or missing up to half the template; its next copy is further away.
             reach = min(len(template) - 1, max(BAND, len(template) // 2))
             bands: list[list[int]] = []
             for shift in sorted(diagonals):
-                if bands and shift - bands[-1][1] <= reach:
+                # A band wider than the template holds several copies, which are aligned one by one.
+                if bands and shift - bands[-1][1] <= reach and shift - bands[-1][0] <= max(len(template), 2 * BAND):
                     bands[-1][1] = shift
                 else:
                     bands.append([shift, shift])
             for shift, last in bands:
                 if not self._may_match(number, codes[max(shift - BAND, 0) : last + len(template) + BAND]):
                     continue
-                pairs = align(template, plain, shift, last)
+                pairs = align(template, codes, shift, last)
                 places = dict(pairs)
                 if any(places.get(i, -1) != places.get(phrase[0], -2) + i - phrase[0] for phrase in self._telling[number] for i in phrase):
                     continue
                 if len(pairs) >= MIN_COVERAGE * len(template):
-                    # Lower-casing can change the length of a text, so places are taken from the text itself.
-                    spans = spans or [m.span() for m in TEMPLATE_WORD.finditer(text if len(text) == len(lowered) else lowered)]
+                    spans = spans or [m.span() for m in TEMPLATE_WORD.finditer(text)]
+                    name = self.names[number]
                     found.append(
-                        Match(self.names[number], len(pairs) / len(template), len(pairs), spans[pairs[0][1]][0], spans[pairs[-1][1]][1])
+                        Match(
+                            re.sub(" (notice|text|grant|terms)$", "", name), name, len(pairs) / len(template), len(pairs),
+                            spans[pairs[0][1]][0], spans[pairs[-1][1]][1],
+                        )
                     )
-        found.sort(key=lambda m: (-m.matched_words, -m.coverage, m.start_char, m.license))
+        found.sort(key=lambda m: (-m.matched_words, -m.coverage, m.start_char, m.template))
         kept: list[Match] = []
         for match in found:
             if all(match.end_char <= k.start_char or k.end_char <= match.start_char for k in kept):
@@ -256,14 +262,14 @@ class TemplateIndex:
 
 
 def scan_licenses(docs: DataFrame, templates: dict[str, str] | None = None) -> DataFrame:
-    """(doc_id, license, coverage, matched_words, start_char, end_char) of every match."""
+    """(doc_id, license, template, coverage, matched_words, start_char, end_char) of every match."""
     templates = templates or TEMPLATES | full_texts()
 
     def scan(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         index = TemplateIndex(templates)
-        kind = pa.list_(
-            pa.struct([("license", pa.string()), ("coverage", pa.float64()), ("matched_words", pa.int32()), ("start_char", pa.int32()), ("end_char", pa.int32())])
-        )
+        names = [(name, pa.string()) for name in ("license", "template")]
+        places = [(name, pa.int32()) for name in ("matched_words", "start_char", "end_char")]
+        kind = pa.list_(pa.struct([*names, ("coverage", pa.float64()), *places]))
         for batch in batches:
             yield pa.array([[m._asdict() for m in index.find(t)] for t in batch.to_pylist()], kind)
 

@@ -1,5 +1,8 @@
 """Licence scan and exact top matches against plain comparisons."""
 
+import random
+import re
+
 import numpy as np
 from pyspark.sql import functions as F
 
@@ -19,7 +22,7 @@ def test_licenses_with_changed_words(spark):
     docs = spark.createDataFrame([(*r, "x") for r in rows], "doc_id long, text string, license string")
     found = {}
     for r in scan_licenses(docs).collect():
-        found.setdefault(r.doc_id, []).append((r.license, dict(rows)[r.doc_id][r.start_char : r.end_char], r.coverage))
+        found.setdefault(r.doc_id, []).append((r.template, dict(rows)[r.doc_id][r.start_char : r.end_char], r.coverage))
     assert found[1] == [("MIT", "Released under the MIT License", 1.0)]
     assert [f[0] for f in found[5]] == ["GPL-3.0 notice"] and 0.9 < found[5][0][2] < 1
     assert found[5][0][1].startswith("This program is free") and found[5][0][1].endswith("any later version")
@@ -31,7 +34,7 @@ def test_licenses_with_changed_words(spark):
 def test_licenses_are_told_apart():
     texts = full_texts()
     index = TemplateIndex(TEMPLATES | texts)
-    names = lambda text: [m.license for m in index.find(text)]
+    names = lambda text: [m.template for m in index.find(text)]
     # Made-up sentences that differ in a name, variant or version only.
     gnu = "This work is licensed under the GNU {}General Public License, version {}."
     assert names(gnu.format("Lesser ", 3)) == ["LGPL-3.0"]
@@ -50,7 +53,40 @@ def test_licenses_are_told_apart():
 def test_notice_with_words_inserted():
     # A made-up insertion in the middle of a notice.
     notice = TEMPLATES["GPL-3.0 notice"].replace("as published by", "in the wording that was first published by")
-    assert [(m.license, m.coverage > 0.9) for m in TemplateIndex(TEMPLATES).find(notice)] == [("GPL-3.0 notice", True)]
+    assert [(m.template, m.coverage > 0.9) for m in TemplateIndex(TEMPLATES).find(notice)] == [("GPL-3.0 notice", True)]
+
+
+def longest_common_words(a, b):
+    """Length of the longest common subsequence, by a plain table."""
+    row = [0] * (len(b) + 1)
+    for x in a:
+        above, row = row, [0]
+        for j, y in enumerate(b):
+            row.append(above[j] + 1 if x == y else max(above[j + 1], row[j]))
+    return row[-1]
+
+
+def test_coverage_of_edited_full_texts():
+    texts = full_texts()
+    index, word = TemplateIndex(TEMPLATES | texts), re.compile(r"\w+")
+    for name in ("Apache-2.0 text", "CC0-1.0 text", "GPL-2.0 text"):
+        words = word.findall(texts[name].lower())
+        rnd = random.Random(name)
+        # Made-up edits after the title: every sixth word left out; words changed and added.
+        edits = [
+            [w for i, w in enumerate(words) if i < 20 or i % 6 != 5],
+            words[:20] + [x for w in words[20:] for x in ([w] if rnd.random() > 0.1 else ["other", w] if rnd.random() > 0.5 else ["other"])],
+        ]
+        for edited in edits:
+            text = "some words before " * 40 + " ".join(edited)
+            match = next(m for m in index.find(text) if m.template == name)
+            assert match.license == name.removesuffix(" text")
+            assert match.matched_words == longest_common_words(words, word.findall(text)), name
+
+
+def test_spans_after_letters_that_grow_in_lower_case():
+    text = "İİİİİ Released under the MIT License."
+    assert [text[m.start_char : m.end_char] for m in TemplateIndex(TEMPLATES).find(text)] == ["Released under the MIT License"]
 
 
 def test_every_license_line_of_a_corpus(spark, data_dir):
