@@ -19,7 +19,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Plain decimal or scientific number, optional sign; the whole trimmed text.
-NUMERIC_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+NUMERIC_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # Letter codes and the score they count as, for registrar exports.
 INGEST_CODES: Mapping[str, float] = {"CT": 0.0, "VT": 0.0, "KD": 0.0, "RT": 0.0}

@@ -13,9 +13,9 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 
 from gradewise.operators import catalog, cleaning, merging
-from gradewise.sources.sinks import output_path, reliable_checkpoint, write_table
+from gradewise.sources.sinks import output_path, reliable_checkpoint, write_csv_table, write_table
 from gradewise.sources.tables import read_raw_transcripts, read_table
-from gradewise.sources.workbooks import read_workbooks, typed_exports
+from gradewise.sources.workbooks import read_workbooks, typed_exports, workbook_rows
 
 
 def clean_rows(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -34,6 +34,12 @@ def clean_uploads(spark: SparkSession, folder: str) -> DataFrame:
     return cleaning.clean_transcripts(typed_exports(read_workbooks(spark, folder)))
 
 
+def store_uploads(spark: SparkSession, files: DataFrame) -> DataFrame:
+    """Clean the grade workbooks in ``files`` (path, content), keep the result as CSV, and return the stored rows."""
+    rows = typed_exports(workbook_rows(files), name_files=False)
+    return write_csv_table(cleaning.clean_transcripts(rows), output_path(spark, "uploaded_transcripts"))
+
+
 def run_grade_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     return cleaning.grade_ingest(read_raw_transcripts(spark, base_dir))
 

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gradewise.sources.tables import read_csv
+
 OUTPUT_DIR_KEY = "spark.gradewise.output.dir"
 
 
@@ -67,3 +69,17 @@ def write_table(
     writer.parquet(path)
     return df.sparkSession.read.parquet(path).drop(*folders)
 
+
+def write_csv_table(df: DataFrame, path: str) -> DataFrame:
+    """Replace the CSV files at ``path`` by the rows of ``df``, and return them as stored.
+
+    Every cell is quoted, so blanks, quotes, line breaks and codes such as '007' stay as
+    they are. CSV can't tell an empty text from a missing one; both are read as null.
+    """
+    df.write.mode("overwrite").csv(
+        path, header=True, quoteAll=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False,
+        timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    )
+    stored = read_csv(df.sparkSession, path, df.schema)
+    texts = {name: F.nullif(F.col(name), F.lit("")) for name, kind in df.dtypes if kind == "string"}
+    return stored.withColumns(texts) if texts else stored

@@ -57,6 +57,10 @@ GRADE_REQUEST_SCHEMA = T.StructType(
 )
 
 
+# Instants in CSV files, to the microsecond; other ISO forms are read as well.
+CSV_TIMESTAMPS = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS][XXX]"
+
+
 def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
@@ -79,10 +83,13 @@ def read_grade_requests(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: T.StructType, line_breaks: bool = True) -> DataFrame:
     """Read CSV files with a header line under a declared schema.
 
-    Columns are found by their order, which the header must confirm. A quoted
-    cell may hold line breaks; a cell that does not fit its type becomes null.
+    Columns are found by their order, which the header must confirm. A cell that does
+    not fit its type becomes null. Files whose quoted cells hold no line breaks can be
+    read with ``line_breaks=False``, which lets Spark share a large file out to many tasks.
     """
-    return spark.read.schema(schema).csv(path, header=True, enforceSchema=False, multiLine=True, escape='"')
+    return spark.read.schema(schema).csv(
+        path, header=True, enforceSchema=False, multiLine=line_breaks, escape='"', timestampFormat=CSV_TIMESTAMPS
+    )

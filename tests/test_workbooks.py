@@ -7,7 +7,9 @@ import os
 import tempfile
 import zipfile
 
+from gradewise.functions.grades import ingest_score
 from gradewise.plans.transcripts import clean_uploads
+from gradewise.sources.sinks import write_csv_table
 from gradewise.sources.tables import GRADE_ENTRY, read_csv
 from gradewise.sources.workbooks import read_workbooks, sheet_rows
 
@@ -102,3 +104,23 @@ def test_csv_with_declared_schema(spark, tmp_path):
     (tmp_path / "a.csv").write_text('course_id,course_name,credits,grade\n007,"Two\nlines, ""so""",3,8.0\nCS1,,x,\n')
     rows = [tuple(r) for r in read_csv(spark, str(tmp_path), GRADE_ENTRY).collect()]
     assert rows == [("007", 'Two\nlines, "so"', 3, "8.0"), ("CS1", None, None, None)]
+
+
+def test_csv_tables_keep_their_texts(spark, tmp_path):
+    # Made-up cells that CSV files easily lose.
+    rows = [("007", ' two\r\nlines, "so" ', 3, "1e1"), ("a\rb", None, None, "\\"), ('"', "x\n", -1, " ")]
+    stored = write_csv_table(spark.createDataFrame(rows, GRADE_ENTRY), str(tmp_path / "t"))
+    assert sorted(map(tuple, stored.collect()), key=repr) == sorted(rows, key=repr)
+
+
+def test_reading_aids_are_no_text():
+    path = os.path.join(tempfile.mkdtemp(prefix="books-"), "aids.xlsx")
+    item = "<r><t>Cour</t></r><r><t>se</t></r><rPh sb='0' eb='1'><t>aid</t></rPh>"
+    _book(path, f'<row><c t="inlineStr"><is>{item}</is></c></row>')
+    with open(path, "rb") as fh:
+        assert list(sheet_rows(fh.read())) == [{0: "Course"}]
+
+
+def test_numbers_end_where_the_text_ends(spark):
+    grades = spark.createDataFrame([("5",), ("5\n",), (" 5 ",)], "grade string")
+    assert [r.s for r in grades.select(ingest_score("grade").alias("s")).collect()] == [5.0, None, 5.0]
