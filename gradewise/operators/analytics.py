@@ -290,17 +290,27 @@ def student_standing(clean: DataFrame, students: DataFrame, default_total: int =
     )
 
 
-def score_histogram(clean: DataFrame) -> DataFrame:
-    """Per faculty and course, clean scores counted in one-point bins (10 in bin 9)."""
+def _scores_in_bins(clean: DataFrame, *keys: str) -> DataFrame:
+    """Clean scores of each group counted in one-point bins (10 in bin 9, negative scores in bin -1)."""
     s = F.col("score")
     b = F.when(s < 0, F.lit(-1)).when(s >= 10, F.lit(9)).otherwise(F.floor(s).cast("int"))
     return (
         clean.filter(F.col("faculty").isNotNull())
-        .groupBy("faculty", "course_id", b.cast("int").alias("bin"))
+        .groupBy("faculty", *keys, b.cast("int").alias("bin"))
         .agg(F.count(F.lit(1)).alias("rows"))
     )
 
 
+def score_histogram(clean: DataFrame) -> DataFrame:
+    return _scores_in_bins(clean, "course_id")
+
+
+def score_histogram_by_term(clean: DataFrame) -> DataFrame:
+    """Scores in bins per faculty and term, with each bin's share of the term, so that terms can be compared."""
+    term = Window.partitionBy("faculty", "school_year", "semester")
+    return _scores_in_bins(clean, "school_year", "semester").withColumn("share", F.col("rows") / F.sum("rows").over(term))
+
+
 def late_arrivals(raw: DataFrame, late_after_seconds: int = LATE_AFTER_SECONDS) -> DataFrame:
     """Per faculty and term (as stored text): first export, rows, late rows, max delay in days.
 
@@ -436,6 +446,15 @@ COURSE_PASS_TREND_SQL = _clean_sql(PASS_TREND_TAIL)
 STUDENT_GPA_SQL = _clean_sql(f", {STUDENT_GPA_CTE} SELECT * FROM gpa")
 GPA_RANK_IN_COHORT_SQL = _clean_sql(f", {STUDENT_GPA_CTE} {GPA_RANK_TAIL}")
 SCORE_HISTOGRAM_SQL = _clean_sql(HISTOGRAM_TAIL)
+SCORE_HISTOGRAM_BY_TERM_SQL = _clean_sql(
+    """
+SELECT *, "rows" / sum("rows") OVER (PARTITION BY faculty, school_year, semester) AS share
+FROM (
+  SELECT faculty, school_year, semester,
+         CAST(CASE WHEN score < 0 THEN -1 WHEN score >= 10 THEN 9 ELSE floor(score) END AS INTEGER) AS bin, count(*) AS "rows"
+  FROM clean WHERE faculty IS NOT NULL GROUP BY ALL
+)"""
+)
 STUDENTS_WITHOUT_GRADES_SQL = _clean_sql(STUDENTS_WITHOUT_GRADES_TAIL)
 RETAKE_OUTCOMES_SQL = _retake_sql()
 

@@ -270,6 +270,10 @@ def run_score_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
     return analytics.score_histogram(clean_rows(spark, base_dir))
 
 
+def run_score_histogram_by_term(spark: SparkSession, base_dir: str) -> DataFrame:
+    return analytics.score_histogram_by_term(clean_rows(spark, base_dir))
+
+
 def run_late_arrivals(spark: SparkSession, base_dir: str) -> DataFrame:
     return analytics.late_arrivals(read_raw_transcripts(spark, base_dir))
 
