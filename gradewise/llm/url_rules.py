@@ -8,7 +8,9 @@ belongs to, the longest with an interval at fetch time decides.
 
 Entries without domain or date are ignored; of several entries for one domain
 and day the alphabetically last action holds. Captures without a readable host
-or fetch time, or without a valid entry, have no action and are kept.
+or fetch time, or without a valid entry, have no action and are kept. Addresses made
+of numbers belong to no domain but themselves, and a dot at the end of a name does
+not matter. Repeated captures, and different ones with the same id, keep their rows.
 """
 
 from __future__ import annotations
@@ -22,7 +24,7 @@ INTERVALS = "array<struct<valid_from: date, valid_to: date, action: string>>"
 
 def entry_intervals(entries: DataFrame) -> DataFrame:
     """(domain, intervals): what each domain's entries say and from when to when."""
-    domain = F.lower(F.trim(entries["domain"]))
+    domain = F.rtrim(F.lower(F.trim(entries["domain"])), F.lit("."))
     daily = (
         entries.select(domain.alias("domain"), entries["listed_on"].cast("date").alias("valid_from"), entries["action"])
         .where("domain IS NOT NULL AND valid_from IS NOT NULL")
@@ -34,9 +36,10 @@ def entry_intervals(entries: DataFrame) -> DataFrame:
 
 
 def parent_domains(host: str):
-    """The host and the domains above it that have at least two labels."""
+    """The host and the domains above it that have at least two labels; of an address only itself."""
     labels = F.split(host, r"\.")
-    starts = F.sequence(F.lit(1), F.greatest(F.size(labels) - 1, F.lit(1)))
+    above = F.when(F.col(host).rlike(r"^[0-9.]+$|:"), 1).otherwise(F.greatest(F.size(labels) - 1, F.lit(1)))
+    starts = F.sequence(F.lit(1), above)
     return F.transform(starts, lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
 
 
@@ -44,20 +47,21 @@ def decide_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     """One row per capture (capture_id, url, fetched_at) with the entry that decides it."""
     hosts = captures.select(
         captures["capture_id"], captures["fetched_at"],
-        F.lower(F.try_parse_url(captures["url"], F.lit("HOST"))).alias("host"),
+        F.rtrim(F.lower(F.try_parse_url(captures["url"], F.lit("HOST"))), F.lit(".")).alias("host"),
     )
-    asked = hosts.select("*", F.explode_outer(parent_domains("host")).alias("domain"))
+    asked = hosts.select("*", F.posexplode_outer(parent_domains("host")).alias("nth", "domain"))
     day = F.col("fetched_at").cast("date")
     valid = F.filter(
         "intervals", lambda i: (i["valid_from"] <= day) & (i["valid_to"].isNull() | (day < i["valid_to"]))
     )
     found = asked.join(entry_intervals(entries), "domain", "left").withColumn("entry", F.get(valid, F.lit(0)))
     match = F.when(F.col("entry").isNotNull(), F.struct("domain", "entry"))
-    decided = found.groupBy("capture_id").agg(
-        F.first("host").alias("host"),
-        F.first("fetched_at").alias("fetched_at"),
+    decided = found.groupBy("capture_id", "host", "fetched_at").agg(
+        # Each capture asks once for its whole host, so this counts the captures.
+        F.count_if(F.coalesce("nth", F.lit(0)) == 0).alias("captures"),
         F.max_by(match, F.when(F.col("entry").isNotNull(), F.length("domain"))).alias("match"),
     )
+    decided = decided.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("captures"))))
     action = F.col("match.entry.action")
     return decided.select(
         "capture_id", "host", "fetched_at",

@@ -89,6 +89,17 @@ def test_lists_as_of_fetch_time(spark):
     assert decide_captures(frame, listed.limit(0)).where("kept").count() == len(captures)
 
 
+def test_addresses_last_dots_and_repeated_captures(spark):
+    # Made-up captures and entries.
+    at = datetime.datetime(2024, 1, 5)
+    urls = [(1, "http://10.0.0.1/x"), (2, "http://a.com./x"), (2, "http://b.com"), (2, "http://b.com"), (3, "http://[::1]:80/"), (4, "http://c.org"), (None, None), (None, None)]
+    frame = spark.createDataFrame([(i, u, at) for i, u in urls], "capture_id long, url string, fetched_at timestamp")
+    listed = [("0.1", "block"), ("10.0.0.1", "watch"), ("a.com", "block"), ("c.org.", "block")]
+    entries = spark.createDataFrame([(d, at.date(), a) for d, a in listed], "domain string, listed_on date, action string")
+    got = Counter((r.capture_id, r.host, r.action) for r in decide_captures(frame, entries).collect())
+    assert got == {(1, "10.0.0.1", "watch"): 1, (2, "a.com", "block"): 1, (2, "b.com", None): 2, (3, "[::1]", None): 1, (4, "c.org", "block"): 1, (None, None, None): 2}
+
+
 @pytest.mark.parametrize("build", [lambda s: assign_shards(s.createDataFrame([(1, "a")], "doc_id long, text string"))])
 def test_native_plans_hold_no_python(spark, build):
     plan = build(spark)._jdf.queryExecution().executedPlan().toString()
