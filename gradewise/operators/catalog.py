@@ -8,9 +8,10 @@ dimension and is broadcast behind a row-count check.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gradewise.functions.typed import whole_number_text
 from gradewise.operators.cleaning import CLEAN_ROWS_CTE
 from gradewise.operators.joins import scope_keys
 
@@ -55,7 +56,7 @@ def course_stats(clean: DataFrame) -> DataFrame:
     large share of rows is pre-aggregated in every task before the shuffle.
     """
     s = F.col("score")
-    stats = (
+    return _with_level(
         clean.filter(F.col("faculty").isNotNull())
         .groupBy("faculty", "course_id")
         .agg(
@@ -66,11 +67,49 @@ def course_stats(clean: DataFrame) -> DataFrame:
             F.count_if(s > 4.0).alias("_passes"),
             F.count("student_id").alias("_graded"),
         )
-        .withColumn(
-            "pass_rate",
-            F.try_divide(F.col("_passes").cast("double") * 100.0, F.col("_graded").cast("double")),
+    )
+
+
+def score_counts(clean: DataFrame, weight: Column) -> DataFrame:
+    """Clean rows per (faculty, course_id, score), each counted ``weight`` times.
+
+    Such counts can be added up and taken back, which a mean or a maximum can't.
+    """
+    return (
+        clean.filter(F.col("faculty").isNotNull())
+        .groupBy("faculty", "course_id", "score")
+        .agg(
+            F.sum(weight).cast("bigint").alias("n_rows"),
+            F.sum(F.when(F.col("student_id").isNotNull(), weight).otherwise(0)).cast("bigint").alias("n_graded"),
+        )
+    )
+
+
+def course_stats_of_counts(counts: DataFrame) -> DataFrame:
+    """The rows of ``course_stats``, from ``score_counts``; courses without rows have ``n_rows`` 0."""
+    course = Window.partitionBy("faculty", "course_id")
+    s, n = F.col("score"), F.col("n_rows")
+    mean = F.try_divide(F.sum(s * n).over(course), F.sum(n).over(course))
+    held = F.when(n > 0, s)
+    return _with_level(
+        counts.withColumn("_mean", mean)
+        .groupBy("faculty", "course_id")
+        .agg(
+            F.sum(n).alias("n_rows"),
+            F.first("_mean").alias("avg_score"),
+            F.sqrt(F.try_divide(F.sum(n * (s - F.col("_mean")) ** 2), F.sum(n) - 1)).alias("std_score"),
+            (F.max(held) - F.min(held)).alias("range_score"),
+            F.sum(F.when(s > 4.0, n).otherwise(0)).alias("_passes"),
+            F.sum("n_graded").alias("_graded"),
         )
     )
+
+
+def _with_level(stats: DataFrame) -> DataFrame:
+    stats = stats.withColumn(
+        "pass_rate",
+        F.try_divide(F.col("_passes").cast("double") * 100.0, F.col("_graded").cast("double")),
+    )
     return stats.select(
         "faculty",
         "course_id",
@@ -83,6 +122,16 @@ def course_stats(clean: DataFrame) -> DataFrame:
     )
 
 
+def typed_curriculum(cells: DataFrame) -> DataFrame:
+    """Curriculum rows from a workbook's text cells.
+
+    Cohort, credits and term become whole numbers, null where they are none; names
+    and codes stay as typed, and repeated rows stay repeated.
+    """
+    numbers = ("cohort", "credits", "term")
+    return cells.select(*(whole_number_text(c).alias(c) if c in numbers else F.col(c) for c in CURRICULUM_COLUMNS))
+
+
 def target_faculties(curriculum: DataFrame) -> DataFrame:
     return (
         curriculum.filter(F.col("faculty") != GENERAL)
