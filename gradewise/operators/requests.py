@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gradewise.functions.grades import clip_score, request_score
+from gradewise.functions.typed import long_text
 from gradewise.operators.catalog import curriculum_scope
 from gradewise.operators.cleaning import CLEAN_ROWS_CTE
 
@@ -62,6 +63,34 @@ def request_grades_clean(requests: DataFrame) -> DataFrame:
     )
 
 
+def typed_grade_check(requests: DataFrame, raw: DataFrame) -> DataFrame:
+    """Compare each typed grade with the official attempts of that student and course.
+
+    ``status`` is ``best`` or ``other attempt`` where the score is an official one, ``missing``
+    where the transcript has no attempt, ``higher`` above the best one, else ``unmatched``.
+    Scores of both sides follow the request rule, which knows pass and fail codes.
+    """
+    official = (
+        raw.select(long_text("student_id").alias("student_id"), "course_id", request_score("grade").alias("_official"))
+        .filter(F.col("student_id").isNotNull() & F.col("_official").isNotNull())
+        .groupBy("student_id", "course_id")
+        .agg(F.max("_official").alias("official_best"), F.collect_set("_official").alias("_scores"))
+    )
+    score, best = F.col("score"), F.col("official_best")
+    status = (
+        F.when(best.isNull(), "missing")
+        .when(score == best, "best")
+        .when(F.array_contains("_scores", score), "other attempt")
+        .when(score > best, "higher")
+        .otherwise("unmatched")
+    )
+    return (
+        request_grades_clean(requests)
+        .join(official, ["student_id", "course_id"], "left")
+        .select("request_id", "student_id", "pos", "course_id", "score", "official_best", status.alias("status"))
+    )
+
+
 def latest_request_per_student(requests: DataFrame) -> DataFrame:
     """Each student's latest request: greatest submitted_at, then received_at, then request_id."""
     w = Window.partitionBy("student_id").orderBy(
@@ -214,6 +243,21 @@ SELECT request_id, student_id, pos, course_id, credits, grade, score FROM typed_
 
 REQUEST_GRADES_CLEAN_SQL = f"WITH {REQUESTS_CTE} SELECT * FROM grades_clean"
 
+TYPED_GRADE_CHECK_SQL = f"""WITH {REQUESTS_CTE},
+official AS (
+  SELECT TRY_CAST(trim(g.student_id) AS BIGINT) AS student_id, g.course_id, {REQUEST_SCORE_SQL} AS score
+  FROM transcript_raw g
+),
+best AS (SELECT student_id, course_id, max(score) AS official_best FROM official
+         WHERE score IS NOT NULL AND student_id IS NOT NULL GROUP BY ALL)
+SELECT c.request_id, c.student_id, c.pos, c.course_id, c.score, b.official_best,
+  CASE WHEN b.official_best IS NULL THEN 'missing'
+       WHEN c.score = b.official_best THEN 'best'
+       WHEN EXISTS (SELECT 1 FROM official o WHERE o.student_id = c.student_id AND o.course_id = c.course_id
+                    AND o.score = c.score) THEN 'other attempt'
+       WHEN c.score > b.official_best THEN 'higher' ELSE 'unmatched' END AS status
+FROM grades_clean c LEFT JOIN best b ON b.student_id = c.student_id AND b.course_id = c.course_id"""
+
 LATEST_REQUEST_SQL = """
 SELECT student_id, request_id, faculty, track, subtrack, semester, credit_total, submitted_at,
        received_at, grades

@@ -46,6 +46,10 @@ def run_grade_request(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def run_typed_grade_check(spark: SparkSession, base_dir: str) -> DataFrame:
+    return requests.typed_grade_check(_requests(spark, base_dir), read_raw_transcripts(spark, base_dir))
+
+
 def run_request_grades_clean(spark: SparkSession, base_dir: str) -> DataFrame:
     return requests.request_grades_clean(_requests(spark, base_dir))
 

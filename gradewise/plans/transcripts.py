@@ -40,6 +40,17 @@ def store_uploads(spark: SparkSession, files: DataFrame) -> DataFrame:
     return write_csv_table(cleaning.clean_transcripts(rows), output_path(spark, "uploaded_transcripts"))
 
 
+def publish_difficulty(spark: SparkSession, files: DataFrame, clean: DataFrame) -> DataFrame:
+    """Course difficulty of the curriculum workbooks in ``files`` (path, content), by the ``clean`` transcript.
+
+    Each target faculty gets a folder of CSV files for its own readers; the stored rows are returned.
+    """
+    curriculum = catalog.typed_curriculum(workbook_rows(files, catalog.CURRICULUM_COLUMNS))
+    # Read once: the targets and the rows of their views both come from the cells.
+    difficulty = catalog.course_difficulty(clean, reliable_checkpoint(curriculum))
+    return write_csv_table(difficulty, output_path(spark, "published_difficulty"), ("target_faculty",))
+
+
 def run_grade_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     return cleaning.grade_ingest(read_raw_transcripts(spark, base_dir))
 

@@ -70,16 +70,19 @@ def write_table(
     return df.sparkSession.read.parquet(path).drop(*folders)
 
 
-def write_csv_table(df: DataFrame, path: str) -> DataFrame:
+def write_csv_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
     """Replace the CSV files at ``path`` by the rows of ``df``, and return them as stored.
 
     Every cell is quoted, so blanks, quotes, line breaks and codes such as '007' stay as
     they are. CSV can't tell an empty text from a missing one; both are read as null.
+    Folders are named by copies of the ``partition_by`` columns, as in ``write_table``.
     """
-    df.write.mode("overwrite").csv(
+    folders = {f"{c}_folder": F.col(c) for c in partition_by}
+    rows = df.withColumns(folders) if folders else df
+    rows.write.mode("overwrite").partitionBy(*folders).csv(
         path, header=True, quoteAll=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False,
         timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     )
-    stored = read_csv(df.sparkSession, path, df.schema)
+    stored = read_csv(df.sparkSession, path, df.schema).drop(*folders)
     texts = {name: F.nullif(F.col(name), F.lit("")) for name, kind in df.dtypes if kind == "string"}
     return stored.withColumns(texts) if texts else stored

@@ -8,6 +8,7 @@ import tempfile
 import zipfile
 
 from gradewise.functions.grades import ingest_score
+from gradewise.operators.catalog import CURRICULUM_COLUMNS, typed_curriculum
 from gradewise.plans.transcripts import clean_uploads
 from gradewise.sources.sinks import write_csv_table
 from gradewise.sources.tables import GRADE_ENTRY, read_csv
@@ -113,6 +114,21 @@ def test_csv_tables_keep_their_texts(spark, tmp_path):
     assert sorted(map(tuple, stored.collect()), key=repr) == sorted(rows, key=repr)
 
 
+def test_csv_folders_keep_codes(spark, tmp_path):
+    rows = [("007", "a", 3, "8"), ("7", "b", None, None), (None, "c", 1, "D")]
+    stored = write_csv_table(spark.createDataFrame(rows, GRADE_ENTRY), str(tmp_path / "t"), ("course_id",))
+    assert sorted(map(tuple, stored.collect()), key=repr) == sorted(rows, key=repr)
+    assert len(list((tmp_path / "t").glob("course_id_folder=*"))) == 3
+
+
+def test_curriculum_cells_are_typed(spark):
+    # Made-up cells of an uploaded curriculum.
+    cells = [("2020", "007", "F1", "ALL", " Logic ", "3.0", "Base", "GEN", "1"), ("x", "C", None, "T", None, "2.5", None, None, None)]
+    got = typed_curriculum(spark.createDataFrame(cells, ", ".join(f"{c} string" for c in CURRICULUM_COLUMNS))).collect()
+    assert tuple(got[0]) == (2020, "007", "F1", "ALL", " Logic ", 3, "Base", "GEN", 1)
+    assert tuple(got[1]) == (None, "C", None, "T", None, None, None, None, None)
+
+
 def test_reading_aids_are_no_text():
     path = os.path.join(tempfile.mkdtemp(prefix="books-"), "aids.xlsx")
     item = "<r><t>Cour</t></r><r><t>se</t></r><rPh sb='0' eb='1'><t>aid</t></rPh>"
