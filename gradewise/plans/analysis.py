@@ -13,6 +13,7 @@ from gradewise.operators import (
     analytics,
     backtest,
     catalog,
+    course_order,
     course_search,
     evaluation,
     indexing,
@@ -21,7 +22,7 @@ from gradewise.operators import (
     similarity,
 )
 from gradewise.plans.transcripts import clean_rows, materialized_ratings, ratings_rows
-from gradewise.sources.sinks import output_path, write_table
+from gradewise.sources.sinks import output_path, reliable_checkpoint, write_table
 from gradewise.sources.tables import read_grade_requests, read_raw_transcripts, read_table
 
 
@@ -295,6 +296,13 @@ def run_student_progress_by_term(spark: SparkSession, base_dir: str) -> DataFram
     return analytics.student_progress_by_term(read_raw_transcripts(spark, base_dir))
 
 
+def run_course_order_effect(spark: SparkSession, base_dir: str) -> DataFrame:
+    # Three branches read the first tries: block sizes, pairs and totals.
+    return course_order.course_order_effect(
+        reliable_checkpoint(course_order.first_tries(read_raw_transcripts(spark, base_dir)))
+    )
+
+
 def run_course_demand(spark: SparkSession, base_dir: str) -> DataFrame:
     students = _students(spark, base_dir)
     scope = catalog.student_scope(students, _curriculum(spark, base_dir))
