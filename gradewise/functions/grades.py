@@ -78,14 +78,3 @@ def clip_score(c: Column | str, low: float = 0.0, high: float = MAX_SCORE) -> Co
     """Clamp into [low, high]; null stays null."""
     c = _as_column(c)
     return F.when(c < low, F.lit(low)).when(c > high, F.lit(high)).otherwise(c)
-
-
-def zero_above_max(c: Column | str) -> Column:
-    """Scores above the scale maximum count as 0 (the export convention)."""
-    c = _as_column(c)
-    return F.when(c > MAX_SCORE, F.lit(0.0)).otherwise(c)
-
-
-def passed(c: Column | str, threshold: float = 4.0) -> Column:
-    """A pass is a score strictly above the threshold."""
-    return _as_column(c) > threshold

@@ -63,10 +63,11 @@ def run_als_predict(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def run_als_recommend_topn(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per registered student, the 10 best-scored in-scope courses never rated before."""
+    """Per registered student, the 10 best-scored in-scope courses never taken before."""
     ratings = materialized_ratings(spark, base_dir)
     fm = factors.fit_factor_model(ratings)
-    candidates = _open_courses(spark, base_dir, ratings)
+    # Ratings lack the rows without a faculty; such a course is taken all the same.
+    candidates = _open_courses(spark, base_dir, clean_rows(spark, base_dir))
     means = ratings.groupBy("faculty", "course_id").agg(F.avg("score").alias("mean"))
     return factors.recommend_topn(candidates, fm.student_factors(), fm.course_factors(), means, n=10)
 
@@ -122,13 +123,13 @@ def _head_predictions(spark: SparkSession, base_dir: str, head: str, candidates:
     return trained.predict(head_vectors.pair_features(pairs, vectors.students, vectors.courses), head)
 
 
-def _open_courses(spark: SparkSession, base_dir: str, ratings: DataFrame) -> DataFrame:
-    """(student_id, faculty, course_id): courses of each student's programme that the student has no rating in."""
+def _open_courses(spark: SparkSession, base_dir: str, taken: DataFrame) -> DataFrame:
+    """(student_id, faculty, course_id): courses of each student's programme without a row of the student in ``taken``."""
     scope = catalog.student_scope(read_table(spark, base_dir, "students"), read_table(spark, base_dir, "curriculum"))
     return (
         scope.select("student_id", F.col("person_faculty").alias("faculty"), "course_id")
         .distinct()
-        .join(ratings.select("student_id", "course_id").distinct(), ["student_id", "course_id"], "left_anti")
+        .join(taken.select("student_id", "course_id").distinct(), ["student_id", "course_id"], "left_anti")
     )
 
 

@@ -13,7 +13,7 @@ from gradewise.functions.grades import clip_score
 from gradewise.functions.vectors import dot
 from gradewise.plans import models
 from gradewise.plans.analysis import split_rows
-from gradewise.plans.transcripts import ratings_rows
+from gradewise.plans.transcripts import clean_rows, ratings_rows
 from gradewise.sources.tables import GRADE_REQUEST_SCHEMA
 
 
@@ -92,6 +92,14 @@ def test_a_course_under_two_credit_values_is_planned_once(spark):
     assert sorted((r.course_id, r.credits) for r in plan) == [("A", 10), ("B", 10), ("C", 3)]
 
 
+def test_taken_courses_are_not_recommended(spark):
+    base = table_dir("odd")
+    taken = clean_rows(spark, base).select("student_id", "course_id").distinct()
+    got = models.run_als_recommend_topn(spark, base)
+    assert got.count() > 0
+    assert got.join(taken, ["student_id", "course_id"], "left_semi").count() == 0
+
+
 def test_als_predictions_are_clipped_and_on_test_rows(spark):
     preds = models.run_als_predict(spark, table_dir("sf0.001"))
     stats = preds.agg(F.min("prediction"), F.max("prediction"), F.count(F.lit(1))).first()
