@@ -6,6 +6,11 @@ group of near duplicates; what is left is packed into training sequences. Every
 stage but the last returns the columns of ``documents``. Each result is written
 as Parquet to the cluster's shared checkpoint folder and read again, so a lost
 executor never makes an earlier stage run again.
+
+Null and empty texts fail the quality rules. Of near copies the smallest id stays;
+in that stage, rows that share an id stay or go together. Further columns of
+``documents`` are kept up to packing, whatever their names. Stages given no
+documents return none.
 """
 
 from __future__ import annotations
