@@ -200,16 +200,20 @@ def shared_shingles(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarr
     return total
 
 
-def compare_neighbourhoods(near: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links (a, b) inside neighbourhoods between documents that no link has joined yet.
+def compare_neighbourhoods(near: DataFrame, parts: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) inside neighbourhoods between joined parts.
 
-    The largest joined part of a neighbourhood is not compared with itself; all
-    other documents are compared with the whole neighbourhood, in blocks.
+    ``parts`` has the part of every document that a link has joined (node,
+    component); any other document is a part of its own. The largest part of a
+    neighbourhood is not compared with itself; all other documents are compared
+    with the whole neighbourhood, in blocks.
     """
-    pair = [F.col("centre").alias("a"), F.col("doc_id").alias("b")]
-    areas = connected_components(near.select(*pair)).withColumnRenamed("component", "area")
-    parts = connected_components(near.where(F.col("similarity") >= percent / 100).select(*pair)).withColumnRenamed("component", "part")
-    placed = areas.join(parts, "node", "left").withColumn("part", F.coalesce("part", "node"))
+    part_of = lambda column, name: parts.select(F.col("node").alias(column), F.col("component").alias(name))
+    apart = near.join(part_of("centre", "a"), "centre", "left").join(part_of("doc_id", "b"), "doc_id", "left")
+    apart = apart.select(F.coalesce("a", "centre").alias("a"), F.coalesce("b", "doc_id").alias("b")).where("a <> b")
+    areas = connected_components(apart).select(F.col("node").alias("part"), F.col("component").alias("area"))
+    nodes = near.select(F.explode(F.array("centre", "doc_id")).alias("node")).distinct()
+    placed = nodes.join(part_of("node", "part"), "node", "left").withColumn("part", F.coalesce("part", "node")).join(areas, "part")
     by_part = placed.groupBy("area", "part").agg(F.count(F.lit(1)).alias("n"))
     whole = by_part.groupBy("area").agg(
         F.max_by("part", F.struct("n", "part")).alias("main"), F.sum("n").alias("size"), F.count(F.lit(1)).alias("parts")
@@ -224,8 +228,8 @@ def compare_neighbourhoods(near: DataFrame, sets: DataFrame, percent: int) -> Da
         )
     ).join(sets, "doc_id")
     every = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    left = located.where("loose").select("area", F.col("block").alias("i"), every.alias("j"), "doc_id", "part", "shingles")
-    right = located.select("area", every.alias("i"), F.col("block").alias("j"), "doc_id", "part", "shingles")
+    left = located.where("loose").select("area", F.col("block").alias("i"), every.alias("j"), "part", "shingles")
+    right = located.select("area", every.alias("i"), F.col("block").alias("j"), "part", "shingles")
     # New column identities, so that the two sides of the same rows can be told apart.
     right = right.select(*(F.col(c).alias(c) for c in right.columns))
 
@@ -233,15 +237,13 @@ def compare_neighbourhoods(near: DataFrame, sets: DataFrame, percent: int) -> Da
         found = []
         if own.num_rows and others.num_rows:
             sets_of = lambda t: [np.frombuffer(x.as_buffer(), np.uint64) for x in t["shingles"]]
-            ids, parts_of = (lambda t: t["doc_id"].to_numpy()), (lambda t: t["part"].to_numpy())
             a, b = sets_of(own), sets_of(others)
+            own_parts, other_parts = own["part"].to_numpy(), others["part"].to_numpy()
             both = shared_shingles(a, b).astype(np.float64)
             union = np.array([len(x) for x in a])[:, None] + np.array([len(x) for x in b])[None, :] - both
-            links = (100 * both >= percent * union) & (parts_of(own)[:, None] != parts_of(others)[None, :])
+            links = (100 * both >= percent * union) & (own_parts[:, None] != other_parts[None, :])
             for i in np.flatnonzero(links.any(axis=1)):
-                # One link to each joined part is enough.
-                _, first = np.unique(parts_of(others)[links[i]], return_index=True)
-                found += [(ids(own)[i], other) for other in ids(others)[links[i]][first]]
+                found += [(own_parts[i], other) for other in np.unique(other_parts[links[i]])]
         columns = list(zip(*found)) or [[], []]
         return pa.table([pa.array(c, pa.int64()) for c in columns], names=["a", "b"])
 
@@ -272,10 +274,12 @@ def near_duplicate_groups(docs: DataFrame, words: int = WORDS_PER_SHINGLE, perce
     if near is None:
         return plain.select("doc_id", "n_shingles", F.coalesce("first_id", "doc_id").alias("component_id"))
     links = near.where(F.col("similarity") >= percent / 100).select(F.col("centre").alias("a"), F.col("doc_id").alias("b"))
-    links = links.unionAll(compare_neighbourhoods(near, sets, percent))
-    groups = connected_components(links).withColumnRenamed("node", "first_id")
-    return plain.join(groups, "first_id", "left").select(
-        "doc_id", "n_shingles", F.coalesce("component", "first_id", "doc_id").alias("component_id")
+    parts = connected_components(links)
+    groups = connected_components(compare_neighbourhoods(near, parts, sets, percent))
+    parts = parts.select(F.col("node").alias("first_id"), F.col("component").alias("part"))
+    plain = plain.join(parts, "first_id", "left").withColumn("part", F.coalesce("part", "first_id"))
+    return plain.join(groups.withColumnRenamed("node", "part"), "part", "left").select(
+        "doc_id", "n_shingles", F.coalesce("component", "part", "doc_id").alias("component_id")
     )
 
 

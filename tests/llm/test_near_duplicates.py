@@ -95,3 +95,9 @@ def test_components_of_a_long_chain(spark):
     links = [(i, i + 1) for i in range(1, 60)] + [(100, 101), (100, 100), (101, 100)]
     got = dict(connected_components(spark.createDataFrame(links, "a long, b long")).collect())
     assert got == {i: 1 for i in range(1, 61)} | {100: 100, 101: 100}
+
+
+def test_size_estimate_stays_small_over_many_turns(spark):
+    """Joins multiply estimates; carried on from turn to turn they would fill the driver."""
+    found = connected_components(spark.createDataFrame([(i, i + 1) for i in range(300)], "a long, b long"))
+    assert len(str(found._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) < 12
