@@ -66,18 +66,23 @@ def typed_scored(raw: DataFrame) -> DataFrame:
     )
 
 
+def dealt_out(rows: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+    """``rows`` by a hash of ``keys`` in as many partitions as the session has for shuffles.
+
+    Grades compress so well that Spark, which joins partitions by their size on disk, would
+    give one task more rows than it can hold in memory.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def best_attempts(scored: DataFrame, keys: tuple[str, ...] = ("course_id", "student_id")) -> DataFrame:
     """Keep, per key, every row whose score equals the key's maximum (ties kept).
 
-    ``rank() <= 1`` lets Spark run a partial group limit before the shuffle,
-    so repeated attempts are thinned on the map side.
+    Compares with the maximum instead of ranking: for a rank limit, Spark would first
+    sort all rows of an input split in memory, which thins out few of them.
     """
-    w = Window.partitionBy(*keys).orderBy(F.desc("score"))
-    return (
-        scored.withColumn("_attempt_rank", F.rank().over(w))
-        .filter(F.col("_attempt_rank") <= 1)
-        .drop("_attempt_rank")
-    )
+    best = F.max("score").over(Window.partitionBy(*keys))
+    return dealt_out(scored, keys).withColumn("_best", best).filter(F.col("score") == F.col("_best")).drop("_best")
 
 
 def clean_transcripts(raw: DataFrame) -> DataFrame:

@@ -30,3 +30,16 @@ def test_plan_has_no_pairwise_or_row_operators(spark, name, job):
     plan = df._jdf.queryExecution().executedPlan().toString()
     found = [op for op in FORBIDDEN if op in plan]
     assert not found, (name, found)
+
+
+@pytest.mark.parametrize(
+    "job,key",
+    [
+        (transcripts.clean_rows, "course_id"),
+    ],
+)
+def test_exports_are_dealt_out_before_they_are_gathered(spark, job, key):
+    plan = job(spark, table_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    at = plan.rindex(f"Exchange hashpartitioning({key}")
+    read = plan[at : plan.index("Scan parquet", at)]  # what a task does with the rows of its input split
+    assert not any(op in read for op in ("Sort", "WindowGroupLimit", "HashAggregate"))
