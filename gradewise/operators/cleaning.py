@@ -115,6 +115,15 @@ def quarantine_rejected_rows(raw: DataFrame) -> DataFrame:
     return raw.select(*RAW_COLUMNS, F.explode(reasons).alias("reason"))
 
 
+def counted_rows(raw: DataFrame) -> DataFrame:
+    """Each distinct raw row with the number of its copies, ``_n``.
+
+    Rows are dealt out by their content first. As most are distinct, counting them before
+    that would only fill a task's memory with all rows of its input split.
+    """
+    return dealt_out(raw, RAW_COLUMNS).groupBy(*RAW_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
+
+
 VALIDATION_CHECKS = (
     "rows",
     "grade_unscorable",
@@ -169,9 +178,9 @@ def _unpivot_checks(totals: DataFrame, checks: tuple[str, ...]) -> DataFrame:
 
 def duplicate_export_rows(raw: DataFrame) -> DataFrame:
     """Per source file: rows, distinct rows, exact repeats, first and last export."""
-    per_row = raw.groupBy(*RAW_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
     return (
-        per_row.groupBy("source_file")
+        counted_rows(raw)
+        .groupBy("source_file")
         .agg(
             F.sum("_n").cast("bigint").alias("rows"),
             F.count(F.lit(1)).alias("distinct_rows"),

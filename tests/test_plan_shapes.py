@@ -36,6 +36,7 @@ def test_plan_has_no_pairwise_or_row_operators(spark, name, job):
     "job,key",
     [
         (transcripts.clean_rows, "course_id"),
+        (transcripts.run_duplicate_export_rows, "school_year"),
     ],
 )
 def test_exports_are_dealt_out_before_they_are_gathered(spark, job, key):
