@@ -140,13 +140,11 @@ VALIDATION_CHECKS = (
 def raw_validation_report(raw: DataFrame, curriculum: DataFrame) -> DataFrame:
     """Number of raw rows failing each named check; all checks always present.
 
-    Rows are first grouped by their full content (one shuffle with map-side
-    combine), which yields the exact-repeat count and shrinks the data before
-    the flags are summed.
+    Rows are first grouped by their full content, which yields the exact-repeat
+    count, before the flags are summed.
     """
     known = curriculum.select("course_id").distinct().withColumn("_known", F.lit(True))
-    flagged = raw.join(known, "course_id", "left")
-    grouped = flagged.groupBy(*RAW_COLUMNS, "_known").agg(F.count(F.lit(1)).alias("_n"))
+    grouped = counted_rows(raw).join(known, "course_id", "left")
     n = F.col("_n")
     value = numeric_text("grade")
 

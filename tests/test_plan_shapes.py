@@ -12,7 +12,9 @@ import inspect
 import pytest
 
 from table_sets import table_dir
+from gradewise.operators import cleaning
 from gradewise.plans import analysis, transcripts
+from gradewise.sources.tables import read_raw_transcripts, read_table
 
 FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
@@ -32,11 +34,16 @@ def test_plan_has_no_pairwise_or_row_operators(spark, name, job):
     assert not found, (name, found)
 
 
+def validation_counts(spark, base):
+    return cleaning.raw_validation_report(read_raw_transcripts(spark, base), read_table(spark, base, "curriculum"))
+
+
 @pytest.mark.parametrize(
     "job,key",
     [
         (transcripts.clean_rows, "course_id"),
         (transcripts.run_duplicate_export_rows, "school_year"),
+        (validation_counts, "school_year"),
     ],
 )
 def test_exports_are_dealt_out_before_they_are_gathered(spark, job, key):
