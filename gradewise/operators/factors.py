@@ -48,6 +48,27 @@ def global_ids(index: DataFrame, label: str, out: str) -> DataFrame:
     )
 
 
+def course_ids(index: DataFrame, blocks: int) -> DataFrame:
+    """(faculty, course_id, iid): ids that keep a faculty's courses together in the model's ``blocks``.
+
+    ALS puts id i into block i % blocks, and in every iteration sends a student's factors to
+    each block with a course of the student. A faculty gets as many blocks as its share of
+    the ratings needs, mostly one, so the factors are sent about once and not to all blocks.
+    """
+    before = Window.orderBy("faculty").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = index.groupBy("faculty").agg(F.count(F.lit(1)).alias("n"), F.sum("frequency").alias("ratings"))
+    share = F.col("ratings") / F.sum("ratings").over(Window.partitionBy())
+    own = sizes.withColumn("own", F.greatest(F.lit(1), F.round(share * blocks)).cast("int"))
+    placed = own.select(
+        "faculty", "own",
+        F.coalesce(F.sum("own").over(before), F.lit(0)).alias("first"),
+        F.coalesce(F.sum(F.ceil(F.col("n") / F.col("own"))).over(before), F.lit(0)).alias("row"),
+    )
+    row = F.col("row") + F.floor(F.col("idx") / F.col("own"))
+    block = (F.col("first") + F.col("idx") % F.col("own")) % blocks
+    return index.join(placed, "faculty").select("faculty", "course_id", (row * blocks + block).cast("int").alias("iid"))
+
+
 class FactorModel:
     """A fitted ALS model with its id maps (per-faculty students and courses)."""
 
@@ -94,7 +115,7 @@ def fit_factor_model(
     checkpoint_dir(spark)
     nblocks = blocks or max(1, spark.sparkContext.defaultParallelism)
     students = global_ids(student_index(ratings), "student_id", "uid")
-    courses = global_ids(course_index(ratings), "course_id", "iid")
+    courses = course_ids(course_index(ratings), nblocks)
     data = ratings.join(students, ["faculty", "student_id"]).join(
         courses, ["faculty", "course_id"]
     )

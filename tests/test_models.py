@@ -33,6 +33,14 @@ def test_fold_in_reproduces_fitted_user_factors(spark):
         assert np.allclose(vec, fitted[sid], atol=1e-3), sid
 
 
+def test_courses_of_a_faculty_share_a_block(spark):
+    pairs = [(f, s, f"{f}{(s + k) % 9}", float(k)) for f in "ABCD" for s in range(12) for k in range(5)]
+    ratings = spark.createDataFrame(pairs, "faculty string, student_id long, course_id string, score double")
+    ids = factors.fit_factor_model(ratings, rank=2, max_iter=1, blocks=4).courses.collect()
+    assert len({r.iid for r in ids}) == len(ids) == 36
+    assert len({(r.faculty, r.iid % 4) for r in ids}) == len({r.iid % 4 for r in ids}) == 4
+
+
 def test_saved_model_serves_every_faculty_as_the_fitted_one(spark, tmp_path):
     base, path = table_dir("sf0.001"), str(tmp_path / "als")
     ratings = ratings_rows(spark, base).cache()
