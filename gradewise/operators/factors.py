@@ -177,13 +177,15 @@ def recommend_topn(
 
     Scores come from the factors; where the student or the course has none,
     from ``means`` (faculty, course_id, mean), else 0. ``source`` names which.
+    Courses are as few as the catalogue, so they are sent to the candidates: these
+    never move with vectors attached.
     """
     sf = student_factors.select("faculty", "student_id", F.col("features").alias("_u"))
     cf = course_factors.select("faculty", "course_id", F.col("features").alias("_v"))
     scored = (
         candidates.join(sf, ["faculty", "student_id"], "left")
-        .join(cf, ["faculty", "course_id"], "left")
-        .join(means, ["faculty", "course_id"], "left")
+        .join(F.broadcast(cf), ["faculty", "course_id"], "left")
+        .join(F.broadcast(means), ["faculty", "course_id"], "left")
     )
     by_factors = F.when(F.col("_u").isNotNull() & F.col("_v").isNotNull(), dot("_u", "_v"))
     source = F.when(by_factors.isNotNull(), F.lit("factors")).when(F.col("mean").isNotNull(), F.lit("course_mean"))

@@ -125,11 +125,18 @@ def _head_predictions(spark: SparkSession, base_dir: str, head: str, candidates:
 
 def _open_courses(spark: SparkSession, base_dir: str, taken: DataFrame) -> DataFrame:
     """(student_id, faculty, course_id): courses of each student's programme without a row of the student in ``taken``."""
-    scope = catalog.student_scope(read_table(spark, base_dir, "students"), read_table(spark, base_dir, "curriculum"))
+    students, curriculum = read_table(spark, base_dir, "students"), read_table(spark, base_dir, "curriculum")
+    columns = ["cohort", "faculty", "track", "subtrack"]
+    # Students share few programmes; their courses are found once per programme and kept in lists.
+    programmes = students.select(*columns, F.struct(*columns).alias("programme")).distinct()
+    listed = catalog.curriculum_scope(programmes, curriculum, "programme").groupBy("programme")
+    known = taken.groupBy("student_id").agg(F.collect_set("course_id").alias("taken"))
+    own = students.select("student_id", "faculty", F.struct(*columns).alias("programme"))
     return (
-        scope.select("student_id", F.col("person_faculty").alias("faculty"), "course_id")
-        .distinct()
-        .join(taken.select("student_id", "course_id").distinct(), ["student_id", "course_id"], "left_anti")
+        own.join(F.broadcast(listed.agg(F.collect_set("course_id").alias("courses"))), "programme")
+        .join(known, "student_id", "left")
+        .withColumn("open", F.when(F.col("taken").isNull(), F.col("courses")).otherwise(F.array_except("courses", "taken")))
+        .select("student_id", "faculty", F.explode("open").alias("course_id"))
     )
 
 

@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from table_sets import table_dir
-from gradewise.operators import factors, head_vectors, heads, offset_factors, requests
+from gradewise.operators import catalog, factors, head_vectors, heads, offset_factors, requests
 from gradewise.functions.grades import clip_score
 from gradewise.functions.vectors import dot
 from gradewise.plans import models
@@ -41,6 +41,22 @@ def test_courses_of_a_faculty_share_a_block(spark):
     assert len({(r.faculty, r.iid % 4) for r in ids}) == len({r.iid % 4 for r in ids}) == 4
 
 
+def test_open_courses_move_without_vectors(spark):
+    vectors = spark.createDataFrame([("A", 1, [1.0, 2.0])], "faculty string, student_id long, features array<float>")
+    courses = spark.createDataFrame([("A", "x", [1.0, 1.0])], "faculty string, course_id string, features array<float>")
+    means = spark.createDataFrame([("A", "y", 4.0)], "faculty string, course_id string, mean double")
+    open_courses = spark.createDataFrame([(1, "A", "x"), (1, "A", "y"), (2, "A", "z")], "student_id long, faculty string, course_id string")
+    # Tables whose size Spark can't tell are joined by shuffles unless told otherwise.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        top = factors.recommend_topn(open_courses, vectors, courses, means)
+        assert top._jdf.queryExecution().executedPlan().toString().count("BroadcastHashJoin") == 2
+        found = {(r.student_id, r.position, r.course_id, r.prediction, r.source) for r in top.collect()}
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert found == {(1, 1, "y", 4.0, "course_mean"), (1, 2, "x", 3.0, "factors"), (2, 1, "z", 0.0, "none")}
+
+
 def test_saved_model_serves_every_faculty_as_the_fitted_one(spark, tmp_path):
     base, path = table_dir("sf0.001"), str(tmp_path / "als")
     ratings = ratings_rows(spark, base).cache()
@@ -212,3 +228,19 @@ def test_semester_plan_stays_within_budget(spark):
         .filter(F.col("c") > F.col("b"))
     )
     assert over.count() == 0
+
+
+def test_open_courses_of_a_programme(spark, tmp_path):
+    """Made-up students: without a subtrack, without grades, and with all courses taken."""
+    students = [(1, 2020, "A", "t", None), (2, 2020, "A", "t", "u"), (3, 2020, "A", "t", None), (4, 2021, "A", "t", None)]
+    spark.createDataFrame(students, "student_id long, cohort int, faculty string, track string, subtrack string").write.parquet(
+        f"{tmp_path}/students.parquet"
+    )
+    rows = [(2020, "x", "A", "t"), (2020, "x", "ALL", "ALL"), (2020, "y", "A", "u"), (2020, "z", "ALL", "t"), (2021, "x", "B", "t")]
+    curriculum = spark.createDataFrame(rows, "cohort int, course_id string, faculty string, track string")
+    others = {c: F.lit(None).cast("string") for c in catalog.CURRICULUM_COLUMNS if c not in curriculum.columns}
+    curriculum.withColumns(others).write.parquet(f"{tmp_path}/curriculum.parquet")
+    taken = spark.createDataFrame([(1, "x"), (1, "w"), (3, "x"), (3, "z"), (None, "y")], "student_id long, course_id string")
+    found = models._open_courses(spark, str(tmp_path), taken)
+    assert sorted(map(tuple, found.collect())) == [(1, "A", "z"), (2, "A", "x"), (2, "A", "y"), (2, "A", "z")]
+    assert "SortMergeJoin LeftAnti" not in found._jdf.queryExecution().toString()
