@@ -140,3 +140,26 @@ def test_reading_aids_are_no_text():
 def test_numbers_end_where_the_text_ends(spark):
     grades = spark.createDataFrame([("5",), ("5\n",), (" 5 ",)], "grade string")
     assert [r.s for r in grades.select(ingest_score("grade").alias("s")).collect()] == [5.0, None, 5.0]
+
+
+def test_plain_rows_need_no_xml_parser(monkeypatch, tmp_path):
+    def cells(rows, shared=None):
+        _book(tmp_path / "a.xlsx", rows, shared)
+        return list(sheet_rows((tmp_path / "a.xlsx").read_bytes()))
+
+    # Made-up rows: entities, a written code, a shared text, a number, an empty cell.
+    plain = (
+        '<row r="1" spans="1:5"><c r="A1" t="inlineStr"><is><t>a &amp;lt; &quot;b&quot;_x000D_</t></is></c><c r="B1" s="1" t="s"><v>0</v></c></row>'
+        '<row r="2"><c r="A2"><v>7.5</v></c><c r="B2" s="3"/><c r="AB2" t="str"><v>x &lt; y</v></c></row>'
+    )
+    want = [{0: 'a &lt; "b"\r', 1: "s"}, {0: "7.5", 1: None, 27: "x < y"}]
+    others = {
+        '<row r="3"><c r="A3" t="inlineStr"><is><r><t>bo</t></r><r><t>ld</t></r></is></c></row>': {0: "bold"},
+        '<row r="3"><!-- </row> --><c t="inlineStr"><is><t><![CDATA[<&]]></t></is></c></row>': {0: "<&"},
+        '<row r="3"><c r="A3"><f>1+1</f><v>2</v></c></row>': {0: "2"},
+        '<row r="3"/>': {},
+    }
+    for row, read in others.items():
+        assert cells(plain + row + plain, ["s"]) == [*want, read, *want]
+    monkeypatch.setattr("gradewise.sources.workbooks.ElementTree.iterparse", None)
+    assert cells(plain, ["s"]) == want
