@@ -6,6 +6,7 @@ At test sizes a faculty fits in one block; these cases force several blocks
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from table_sets import assert_same_rows, duck, table_dir
@@ -55,3 +56,10 @@ def test_item_knn_recommend_in_many_blocks(spark):
     base = table_dir("sf0.001")
     got = neighbours.item_knn_recommend(ratings_rows(spark, base), per_block=9)
     assert_same_rows(got, duck(base), neighbours.ITEM_KNN_RECOMMEND_SQL)
+
+
+def test_largest_similarities_are_found_without_sorting():
+    values = np.round(np.random.default_rng(3).random((4, 9, 6)), 1)
+    values[:, 3:, 0] = -np.inf
+    want = -np.sort(-values, axis=1)[:, :5]
+    assert (neighbours._largest(values, 5) == want.transpose(1, 0, 2)).all()
