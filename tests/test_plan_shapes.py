@@ -12,7 +12,7 @@ import inspect
 import pytest
 
 from table_sets import table_dir
-from gradewise.operators import cleaning
+from gradewise.operators import backtest, cleaning
 from gradewise.plans import analysis, transcripts
 from gradewise.sources.tables import read_raw_transcripts, read_table
 
@@ -38,12 +38,17 @@ def validation_counts(spark, base):
     return cleaning.raw_validation_report(read_raw_transcripts(spark, base), read_table(spark, base, "curriculum"))
 
 
+def attempts_by_year(spark, base):
+    return backtest.yearly_attempts(read_raw_transcripts(spark, base))
+
+
 @pytest.mark.parametrize(
     "job,key",
     [
         (transcripts.clean_rows, "course_id"),
         (transcripts.run_duplicate_export_rows, "school_year"),
         (validation_counts, "school_year"),
+        (attempts_by_year, "faculty"),
     ],
 )
 def test_exports_are_dealt_out_before_they_are_gathered(spark, job, key):
