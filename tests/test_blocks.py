@@ -63,3 +63,9 @@ def test_largest_similarities_are_found_without_sorting():
     values[:, 3:, 0] = -np.inf
     want = -np.sort(-values, axis=1)[:, :5]
     assert (neighbours._largest(values, 5) == want.transpose(1, 0, 2)).all()
+
+
+def test_blocks_are_packed_before_they_are_copied(spark):
+    vectors = similarity.cosine_pairs(read_table(spark, table_dir("sf0.001"), "embeddings"), block=37)
+    plan = vectors._jdf.queryExecution().executedPlan().toString()
+    assert "FlatMapGroupsInPandas" in plan[plan.index("explode(") :]
