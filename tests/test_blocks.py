@@ -66,6 +66,18 @@ def test_largest_similarities_are_found_without_sorting():
 
 
 def test_blocks_are_packed_before_they_are_copied(spark):
+    students = similarity.student_neighbours_topk(ratings_rows(spark, table_dir("sf0.001")), per_block=9)
     vectors = similarity.cosine_pairs(read_table(spark, table_dir("sf0.001"), "embeddings"), block=37)
-    plan = vectors._jdf.queryExecution().executedPlan().toString()
-    assert "FlatMapGroupsInPandas" in plan[plan.index("explode(") :]
+    for pairs, copies in ((students, "inline("), (vectors, "explode(")):
+        plan = pairs._jdf.queryExecution().executedPlan().toString()
+        assert "FlatMapGroupsInPandas" in plan[plan.index(copies) :]
+
+
+def test_students_without_positive_similarity(spark):
+    # Made-up scores: 1 and 3 have only a zero or a negative score, 4 shares no course with anybody.
+    rows = [("F", 1, "A", 0.0), ("F", 2, "A", 5.0), ("F", 3, "A", -1.0), ("F", 4, "B", 5.0)]
+    ratings = spark.createDataFrame(rows, "faculty string, student_id long, course_id string, score double")
+    for per_block in (1, 10):
+        found = similarity.student_neighbours_topk(ratings, 1, per_block).collect()
+        got = {(r.student_1, r.student_2): (r.similarity, r["rank"]) for r in found}
+        assert got == {(1, 2): (0.0, 1), (1, 3): (0.0, 1), (2, 1): (0.0, 1), (3, 1): (0.0, 1)}
