@@ -12,15 +12,26 @@ course of very many students costs no more than its aggregated minima.
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gradewise.operators.similarity import RANK_DECIMALS, course_norms
+from gradewise.operators.neighbours import _blocks_of, _with_sim_per_block
+from gradewise.operators.similarity import RANK_DECIMALS, cogroup_blocks, course_norms, unprefixed, with_home_block
+from gradewise.operators.student_blocks import no_rows
+from gradewise.operators.tasks import ship_by_value
 from gradewise.sources.sinks import reliable_checkpoint
 
 # Orders of the students. A pair whose students overlap to a share of j is missed with probability (1 - j) ** ORDERS.
 ORDERS = 100
 NEIGHBOURS = 5
+# Students whose scores one task holds together.
+STUDENTS_AT_ONCE = 8192
+
+PRODUCT_SCHEMA = "faculty string, course_1 string, course_2 string, dot double"
+
+ship_by_value(__name__)
 
 
 def candidate_courses(ratings: DataFrame, orders: int = ORDERS) -> DataFrame:
@@ -40,33 +51,43 @@ def candidate_courses(ratings: DataFrame, orders: int = ORDERS) -> DataFrame:
     )
 
 
-def pair_similarity(ratings: DataFrame, pairs: DataFrame) -> DataFrame:
+def _products(scores: pd.DataFrame, pairs: pd.DataFrame) -> pd.DataFrame:
+    """Dot products of the candidates' score vectors over one block of students, left out where 0."""
+    if scores.empty or pairs.empty:
+        return no_rows(PRODUCT_SCHEMA)
+    pairs = unprefixed(pairs)
+    courses = pd.Index(pd.unique(pd.concat([scores["course_id"], pairs["course_1"], pairs["course_2"]])))
+    student, ids = pd.factorize(scores["student_id"])
+    table = np.zeros((len(ids), len(courses)))
+    table[student, courses.get_indexer(scores["course_id"])] = scores["score"].to_numpy(np.float64)
+    dots = np.zeros(len(pairs))
+    others = courses.get_indexer(pairs["course_2"])
+    for course, at in pairs.groupby("course_1").indices.items():
+        own = table[:, courses.get_loc(course)]
+        takers = np.nonzero(own)[0]
+        dots[at] = own[takers] @ table[np.ix_(takers, others[at])]
+    return pairs[["faculty", "course_1", "course_2"]].assign(dot=dots)[dots != 0]
+
+
+def pair_similarity(ratings: DataFrame, pairs: DataFrame, per_block: int = STUDENTS_AT_ONCE) -> DataFrame:
     """``pairs`` with the exact cosine of both courses' score vectors, 0 without a common student.
 
-    The ratings of the course with fewer students are looked up among the other's, so
-    a course that everyone takes is never read in full for a small one.
+    Every block of students gets the pairs of its faculty, which are no more than the
+    catalogue allows, and adds up its part of their products. So ratings are shuffled
+    once, however many pairs a student's courses are in.
     """
-    courses = ratings.groupBy("faculty", "course_id").agg(F.count(F.lit(1)).alias("n"))
-    courses = reliable_checkpoint(courses.join(course_norms(ratings), ["faculty", "course_id"]))
-    for side in ("1", "2"):
-        known = courses.select("faculty", *(F.col(c).alias(f"{a}_{side}") for c, a in (("course_id", "course"), ("n", "n"), ("norm", "norm"))))
-        pairs = pairs.join(known, ["faculty", f"course_{side}"])
+    scores = with_home_block(ratings.select("faculty", "student_id", "course_id", "score"), per_block)
     pairs = reliable_checkpoint(pairs)
-    smaller = F.col("n_1") <= F.col("n_2")
-    scores = ratings.select("faculty", "student_id", "course_id", "score")
-    looked_up = pairs.select(
-        "faculty", "course_1", "course_2",
-        F.when(smaller, F.col("course_1")).otherwise(F.col("course_2")).alias("course_id"),
-        F.when(smaller, F.col("course_2")).otherwise(F.col("course_1")).alias("larger"),
-    )
+    copies = _with_sim_per_block(pairs, _blocks_of(scores))
     products = (
-        looked_up.join(scores, ["faculty", "course_id"])
-        .withColumnRenamed("score", "score_1")
-        .drop("course_id")
-        .join(scores.withColumnRenamed("course_id", "larger"), ["faculty", "student_id", "larger"])
+        cogroup_blocks(scores.drop("_nb"), copies, ["faculty", "_b"], _products, PRODUCT_SCHEMA)
         .groupBy("faculty", "course_1", "course_2")
-        .agg(F.sum(F.col("score_1") * F.col("score")).alias("dot"))
+        .agg(F.sum("dot").alias("dot"))
     )
+    norms = course_norms(ratings)
+    for side in ("1", "2"):
+        known = norms.select("faculty", F.col("course_id").alias(f"course_{side}"), F.col("norm").alias(f"norm_{side}"))
+        pairs = pairs.join(known, ["faculty", f"course_{side}"])
     length = F.col("norm_1") * F.col("norm_2")
     cosine = F.when(F.col("dot").isNull() | (length == 0), 0.0).otherwise(F.col("dot") / length)
     return pairs.join(products, ["faculty", "course_1", "course_2"], "left").select(

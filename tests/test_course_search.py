@@ -51,3 +51,14 @@ def test_courses_without_common_students(spark):
     got = {(r.course_1, r.course_2): r.similarity for r in course_search.similar_courses(ratings).collect()}
     assert got.get(("C", "B"), 0.0) == 0.0 and not any("A" in pair for pair in got)
     assert course_search.similar_courses(ratings.limit(0)).collect() == []
+
+
+def test_ratings_are_not_joined_with_pairs_of_courses(spark):
+    rows = [("F", s, f"C{c}", float((s * c) % 7)) for s in range(50) for c in range(8)]
+    ratings = spark.createDataFrame(rows, "faculty string, student_id long, course_id string, score double")
+    pairs = ratings.selectExpr("faculty", "course_id course_1", "'C7' course_2").where("course_1 < 'C7'").distinct()
+    found = course_search.pair_similarity(ratings, pairs, per_block=9)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert not any("Join" in line and "student_id" in line for line in plan.splitlines())
+    exact = {r.course_1: r.similarity for r in similarity.course_similarity(ratings).where("course_2 = 'C7'").collect()}
+    assert {r.course_1: r.similarity for r in found.collect()} == pytest.approx(exact)
