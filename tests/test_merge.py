@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from table_sets import assert_same_rows, duck, table_dir
 from gradewise.operators import merging
 from gradewise.plans.transcripts import run_merge_transcript_exports
+from gradewise.sources import keyed_tables
 from gradewise.sources.tables import read_raw_transcripts
 
 
@@ -54,3 +55,19 @@ def test_merge_writes_only_what_changes(spark):
     assert second != first
     assert len({os.path.dirname(f) for f in first ^ second}) == 1
     assert len({os.path.dirname(f) for f in second}) == 8
+
+
+def test_a_new_table_is_written_without_copies_on_the_way(spark, scratch_dir, monkeypatch):
+    def copy(rows):
+        raise AssertionError("rows were copied")
+
+    monkeypatch.setattr(keyed_tables, "reliable_checkpoint", copy)
+    rows = spark.createDataFrame([(1, 5), (1, 7), (None, 2), (None, 3)], "id long, score long")
+    best = F.row_number().over(Window.partitionBy("id").orderBy(F.desc("score"))) == 1
+    seen = []
+    table = keyed_tables.upsert(
+        spark, f"{scratch_dir}/first_rows", rows, ["id"], best,
+        before_write=lambda changes: seen.extend((r.id, r.score, r.is_new) for r in changes.collect()),
+    )
+    assert {(r.id, r.score) for r in table.collect()} == {(1, 7), (None, 3)}
+    assert set(seen) == {(1, 7, True), (None, 3, True)}
